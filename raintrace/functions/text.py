@@ -122,7 +122,7 @@ def english_medium(col: Column) -> Column:
 
 def trimmed(col: Column) -> Column:
     """Leading and trailing white space removed (not only blanks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
 def axis_label(unit: Column) -> Column:

@@ -39,3 +39,10 @@ def best_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) ->
     """One row per key: the row whose ``rank`` tuple is smallest (write descending
     preferences as negated or flagged columns).  Same shape as the input."""
     return first_per_key(df, keys, rank)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` where null matches null (a null key part is a value of its own)."""
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

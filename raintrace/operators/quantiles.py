@@ -18,15 +18,21 @@ _FREQ = "__freq"
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                      out: str = "q") -> DataFrame:
+                      out: str = "q", count_out: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Per group of ``by``: array ``out`` of exact percentiles of non-null ``value``.
 
-    Groups whose values are all null are absent.
+    With ``count_out`` the number of non-null values is added; ``extra`` are more
+    aggregates over the distinct values (``value`` and the row count column
+    ``__freq`` are available to them).  Groups whose values are all null are
+    absent, except for the global case (no ``by``), which always has one row.
     """
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*by, value).agg(F.count(F.lit(1)).alias(_FREQ)))
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    return counted.groupBy(*by).agg(F.percentile(F.col(value), probs_col, F.col(_FREQ)).alias(out))
+    aggs = [F.percentile(F.col(value), probs_col, F.col(_FREQ)).alias(out)]
+    if count_out:
+        aggs.append(F.coalesce(F.sum(_FREQ), F.lit(0)).cast("bigint").alias(count_out))
+    return counted.groupBy(*by).agg(*aggs, *extra)
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str], out: str = "median") -> DataFrame:

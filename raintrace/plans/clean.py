@@ -272,6 +272,12 @@ def geolocation_counts(clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return marked.agg(F.count(F.col("__hit")).alias("kept"), F.count(F.lit(1)).alias("total"))
 
 
+def linked_grid_stage(spark: SparkSession, base_dir: str, bound_m: float = LINK_BOUND_M) -> DataFrame:
+    """The linked rows plus the chosen grid point (``grid_latitude``, ``grid_longitude``)."""
+    return written_stage(spark, base_dir, "linked_grid", lambda: link(
+        geolocated_stage(spark, base_dir), clean_weather_stage(spark, base_dir), bound_m, keep_grid_point=True))
+
+
 def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
               bound_m: float = LINK_BOUND_M) -> dict[str, StageReport]:
     """The clean run end to end: writes ``out_dir/linked`` (Parquet partitioned by
@@ -279,9 +285,8 @@ def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
     header), replacing earlier output in full, and returns the stage reports."""
     clean = clean_radiation_stage(spark, base_dir)
     gazetteer = clean_gazetteer_stage(spark, base_dir)
-    weather = clean_weather_stage(spark, base_dir)
     geolocated = geolocated_stage(spark, base_dir)
-    linked = link(geolocated, weather, bound_m)
+    linked = linked_grid_stage(spark, base_dir, bound_m).select(*LINKED_COLUMNS)
     (linked.withColumn("year", F.year("date_start_sampling_radioactivity"))
      .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/linked"))
     written = spark.read.parquet(f"{out_dir}/linked").drop("year")
@@ -308,6 +313,14 @@ def linked_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("year").select(*LINKED_COLUMNS)
 
 
+def dashboard_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linked rows ready for analysis: result and start present, medium labels in English."""
+    linked = linked_stage(spark, base_dir)
+    return (linked.where(F.col("result_radioactivity").isNotNull()
+                         & F.col("date_start_sampling_radioactivity").isNotNull())
+            .withColumn("measurement_environment", text.english_medium(F.col("measurement_environment"))))
+
+
 # ------------------------------------------------------------- the jobs
 
 def clean_radiation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -335,6 +348,11 @@ def link_samples_to_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return linked_stage(spark, base_dir)
 
 
+def load_linked_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The linked table loaded for analysis (the rows every dashboard job reads)."""
+    return dashboard_rows(spark, base_dir)
+
+
 def link_by_calendar_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Link variant matching weather on the calendar day of the sampling start."""
     return link(geolocated_stage(spark, base_dir), clean_weather_stage(spark, base_dir), calendar_day=True)
