@@ -49,50 +49,55 @@ def with_wgs84_from_lambert2e(df: DataFrame, x: str, y: str, lat_out: str = "lat
 
     Inverse Lambert conformal conic, then geographic -> geocentric on Clarke 1880
     IGN, a (-168, -60, +320) m shift, and geocentric -> geographic on WGS84.
-    Each fixed-point iteration is one ``aggregate`` over a short sequence, so the
-    plan stays a few projections deep however many steps are taken.
+    Both fixed-point iterations run on the sine of the latitude, which needs no
+    trigonometry per step: ``sin(2 atan(t) - pi/2) = (t^2 - 1) / (t^2 + 1)`` and
+    ``sin(atan2(a, p)) = a / hypot(a, p)``.  Each step is its own projection of
+    plain arithmetic, all inside one generated-code stage.
     """
     n, c, xs, ys, e = LAMBERT2E_N, LAMBERT2E_C, LAMBERT2E_XS, LAMBERT2E_YS, LAMBERT2E_E
     tmp = "__w84_"
     dx = F.col(x) - F.lit(xs)
     dy = F.lit(ys) - F.col(y)
     out = df.withColumns({
-        f"{tmp}iso": F.log(F.sqrt(dx * dx + dy * dy) / F.lit(c)) / F.lit(-n),
+        f"{tmp}ei": F.pow(F.sqrt(dx * dx + dy * dy) / F.lit(c), F.lit(-1.0 / n)),
         f"{tmp}lam": F.lit(math.radians(LAMBERT2E_LON0_DEG)) + F.atan2(dx, dy) / F.lit(n),
     })
-    iso = F.col(f"{tmp}iso")
-    expiso = F.exp(iso)
+    expiso = F.col(f"{tmp}ei")  # exp(isometric latitude)
 
-    def latitude_step(phi: Column, _step: Column) -> Column:
-        s = F.sin(phi)
-        ratio = F.pow((F.lit(1.0) + F.lit(e) * s) / (F.lit(1.0) - F.lit(e) * s), F.lit(e / 2))
-        return F.lit(2.0) * F.atan(ratio * expiso) - F.lit(math.pi / 2)
+    def sine_of(t: Column) -> Column:
+        return (t * t - F.lit(1.0)) / (t * t + F.lit(1.0))
 
-    start = F.lit(2.0) * F.atan(expiso) - F.lit(math.pi / 2)
-    out = out.withColumn(f"{tmp}phi", F.aggregate(F.sequence(F.lit(1), F.lit(LATITUDE_STEPS)), start, latitude_step))
+    out = out.withColumn(f"{tmp}s", sine_of(expiso))
+    for _ in range(LATITUDE_STEPS):
+        s = F.col(f"{tmp}s")
+        ratio = F.pow((F.lit(1.0) + F.lit(e) * s) / (F.lit(1.0) - F.lit(e) * s), F.lit(e / 2))
+        out = out.withColumn(f"{tmp}t", ratio * expiso).withColumn(f"{tmp}s", sine_of(F.col(f"{tmp}t")))
+    phi = F.lit(2.0) * F.atan(F.col(f"{tmp}t")) - F.lit(math.pi / 2)
 
     e2_ntf = (CLARKE_A ** 2 - CLARKE_B ** 2) / CLARKE_A ** 2
-    phi, lam = F.col(f"{tmp}phi"), F.col(f"{tmp}lam")
-    nu = F.lit(CLARKE_A) / F.sqrt(F.lit(1.0) - F.lit(e2_ntf) * F.pow(F.sin(phi), 2))
+    out = out.withColumns({f"{tmp}sphi": F.sin(phi), f"{tmp}cphi": F.cos(phi)})
+    sphi, cphi, lam = F.col(f"{tmp}sphi"), F.col(f"{tmp}cphi"), F.col(f"{tmp}lam")
+    out = out.withColumn(f"{tmp}nu", F.lit(CLARKE_A) / F.sqrt(F.lit(1.0) - F.lit(e2_ntf) * sphi * sphi))
+    nu = F.col(f"{tmp}nu")
     sx, sy, sz = NTF_TO_WGS84_SHIFT
     out = out.withColumns({
-        f"{tmp}X": nu * F.cos(phi) * F.cos(lam) + F.lit(sx),
-        f"{tmp}Y": nu * F.cos(phi) * F.sin(lam) + F.lit(sy),
-        f"{tmp}Z": nu * F.lit(1.0 - e2_ntf) * F.sin(phi) + F.lit(sz),
+        f"{tmp}X": nu * cphi * F.cos(lam) + F.lit(sx),
+        f"{tmp}Y": nu * cphi * F.sin(lam) + F.lit(sy),
+        f"{tmp}Z": nu * F.lit(1.0 - e2_ntf) * sphi + F.lit(sz),
     })
     gx, gy, gz = F.col(f"{tmp}X"), F.col(f"{tmp}Y"), F.col(f"{tmp}Z")
     f = 1.0 / WGS84_INV_F
     e2_wgs = f * (2.0 - f)
-    p = F.sqrt(gx * gx + gy * gy)
-
-    def geocentric_step(lat: Column, _step: Column) -> Column:
-        s = F.sin(lat)
-        nu_w = F.lit(WGS84_A) / F.sqrt(F.lit(1.0) - F.lit(e2_wgs) * s * s)
-        return F.atan2(gz + F.lit(e2_wgs) * nu_w * s, p)
-
-    lat0 = F.atan2(gz, p * F.lit(1.0 - e2_wgs))
+    out = out.withColumn(f"{tmp}p", F.sqrt(gx * gx + gy * gy))
+    p = F.col(f"{tmp}p")
+    out = out.withColumn(f"{tmp}a", gz / F.lit(1.0 - e2_wgs))
+    for _ in range(GEOCENTRIC_STEPS):
+        a = F.col(f"{tmp}a")
+        out = out.withColumn(f"{tmp}s", a / F.sqrt(a * a + p * p))
+        s = F.col(f"{tmp}s")
+        out = out.withColumn(f"{tmp}a", gz + F.lit(e2_wgs * WGS84_A) * s / F.sqrt(F.lit(1.0) - F.lit(e2_wgs) * s * s))
     out = out.withColumns({
-        lat_out: F.degrees(F.aggregate(F.sequence(F.lit(1), F.lit(GEOCENTRIC_STEPS)), lat0, geocentric_step)),
+        lat_out: F.degrees(F.atan2(F.col(f"{tmp}a"), p)),
         lon_out: F.degrees(F.atan2(gy, gx)),
     })
     return out.drop(*[c for c in out.columns if c.startswith(tmp)])

@@ -68,17 +68,19 @@ def _right_cells(right: DataFrame, grid: Grid, lat: str, lon: str) -> DataFrame:
 
 
 def _left_cells(left: DataFrame, grid: Grid, lat: str, lon: str) -> DataFrame:
-    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    out = left.withColumn(_BAND, F.explode(F.transform(offsets, lambda o: grid.band(F.col(lat)) + o)))
+    own = grid.band(F.col(lat))
+    out = left.withColumn(_BAND, F.explode(F.array(own - 1, own, own + 1)))
     out = out.where((F.col(_BAND) >= 0) & (F.col(_BAND) < grid.n_bands))
-    n = grid.cells_in_band(F.col(_BAND))
+    out = out.withColumn("__n", grid.cells_in_band(F.col(_BAND)))
+    n = F.col("__n")
     width = F.lit(360.0) / n
     half = grid.half_width_deg(F.col(lat))
     lo = F.floor((F.col(lon) + F.lit(180.0) - half) / width).cast("int")
     hi = F.floor((F.col(lon) + F.lit(180.0) + half) / width).cast("int")
-    cells = F.when(hi - lo + 1 >= n, F.sequence(F.lit(0), n - 1)).otherwise(
-        F.array_distinct(F.transform(F.sequence(lo, hi), lambda c: F.pmod(c, n))))
-    return out.withColumn(_CELL, F.explode(cells))
+    whole = hi - lo + 1 >= n
+    out = out.withColumn("__c", F.explode(F.sequence(F.when(whole, F.lit(0)).otherwise(lo),
+                                                     F.when(whole, n - 1).otherwise(hi))))
+    return out.withColumn(_CELL, F.pmod(F.col("__c"), n)).drop("__n", "__c")
 
 
 def pairs_within(left: DataFrame, right: DataFrame, bound_m: float, *,
@@ -98,7 +100,11 @@ def pairs_within(left: DataFrame, right: DataFrame, bound_m: float, *,
     rhs = rhs.withColumnsRenamed({_BAND: "__rband", _CELL: "__rcell"})
     cond = [lhs[_BAND] == rhs["__rband"], lhs[_CELL] == rhs["__rcell"]]
     cond += [lhs[lk] == rhs[rk] for lk, rk in keys]
-    joined = lhs.join(rhs, cond, "inner")
+    # Both sides are shuffled on (keys, band, cell).  The expanded left side is
+    # several times larger than the aggregate its size estimate comes from, so
+    # a broadcast chosen from that estimate would be wrong; a shuffled hash join
+    # keeps each task's build side to one slice of cells.
+    joined = lhs.hint("shuffle_hash").join(rhs, cond, "inner")
     dist = haversine_m(F.col(left_lat), F.col(left_lon), F.col(right_lat), F.col(right_lon))
     return (joined.withColumn(distance_col, dist)
             .where(F.col(distance_col) <= F.lit(float(bound_m)))

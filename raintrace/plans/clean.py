@@ -226,9 +226,18 @@ def _tables(spark: SparkSession, base_dir: str):
     return {n: read_table(spark, base_dir, n) for n in ("rad_samples", "commune_gazetteer", "weather_daily")}
 
 
+def parsed_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First copies with parsed results, written once: the fence quantiles and
+    the fence filter both read it instead of repeating the de-duplication."""
+    def build() -> DataFrame:
+        required = required_samples(tokenised_samples(read_table(spark, base_dir, "rad_samples")))
+        return parsed_samples(first_copies(required)).select(*RAW_COLUMNS)
+    return written_stage(spark, base_dir, "parsed", build)
+
+
 def clean_radiation_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     return written_stage(spark, base_dir, "clean_radiation",
-                         lambda: clean_samples(read_table(spark, base_dir, "rad_samples")))
+                         lambda: fenced(parsed_stage(spark, base_dir)).select(*RAW_COLUMNS))
 
 
 def clean_gazetteer_stage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,7 +299,7 @@ def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
     (linked.withColumn("year", F.year("date_start_sampling_radioactivity"))
      .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/linked"))
     written = spark.read.parquet(f"{out_dir}/linked").drop("year")
-    (written.coalesce(1).write.mode("overwrite").option("sep", ";").option("header", True)
+    (written.write.mode("overwrite").option("sep", ";").option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{out_dir}/linked_csv"))
     geo_counts = geolocation_counts(clean, gazetteer).first()
     reports = {

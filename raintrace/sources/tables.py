@@ -5,6 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has task slots.
+
+    A table landed as one large row group is read by one task, which would then
+    run every narrow step before the first shuffle alone.  Tables of many files
+    already scan in parallel and pass through unchanged, so at scale this adds
+    no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """The landed table ``name`` under ``base_dir`` (``<base_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(df) if spread else df
