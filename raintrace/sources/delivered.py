@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# An unquoted empty cell is missing; a quoted empty cell ("") is the empty text.
+# The reader's null marker is set to a text no delivered file contains, so
+# that only truly empty cells come back as null.
+NO_NULL_TEXT = "\u0000"
+
 SAMPLE_HEADER = [
     "date_debut_prelevement", "date_fin_prelevement", "resultat", "incertitude_absolue", "unite",
     "commune", "espece", "nature", "radion", "milieu_de_collecte",
@@ -33,6 +38,7 @@ def read_delivered_files(spark: SparkSession, paths: str | Sequence[str], column
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     cells = (spark.read.schema(schema).option("sep", sep).option("header", False)
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .option("nullValue", NO_NULL_TEXT).option("emptyValue", "")
              .option("mode", "PERMISSIVE").csv(list(paths) if not isinstance(paths, str) else paths))
     cells = cells.select("*", F.col("_metadata.file_name").alias("source_file"),
                          F.col("_metadata.file_block_start").alias("__block"),
