@@ -143,15 +143,36 @@ def rain_class_box_outliers(spark: SparkSession, base_dir: str, unit: str = "all
 def rainfall_result_scatter_sample(spark: SparkSession, base_dir: str, unit: str = "all",
                                    log_scale: bool = False, cap: int = 50_000, seed: int = 42) -> DataFrame:
     """Rainfall against result for one unit, capped at ``cap`` rows drawn without
-    replacement by a seeded hash order (same rows for the same seed and input)."""
+    replacement: the rows with the smallest seeded hash (same rows for the same
+    seed and input)."""
     rows = dashboard_rows(spark, base_dir)
     if unit != "all":
         rows = rows.where(F.lower(classes.trim_ws(F.col(UNIT))) == F.lit(unit.strip().lower()))
     if log_scale:
         rows = rows.where((F.col(RAIN) > 0) & (F.col(R) > 0))
-    picked = rows.select(RAIN, R, MUNI, D, *[c for c in LINKED_COLUMNS if c not in (RAIN, R, MUNI, D)])
-    order = F.xxhash64(F.lit(seed), *[F.col(c) for c in LINKED_COLUMNS])
-    return picked.orderBy(order, *[F.col(c).asc_nulls_first() for c in LINKED_COLUMNS]).limit(cap).select(RAIN, R, MUNI, D)
+    return seeded_sample(rows, cap, seed, LINKED_COLUMNS).select(RAIN, R, MUNI, D)
+
+
+SKETCH_ACCURACY = 10_000
+
+
+def seeded_sample(rows: DataFrame, cap: int, seed: int, identity: list[str]) -> DataFrame:
+    """Exactly ``min(cap, n)`` rows: those with the smallest seeded hash of ``identity``.
+
+    A global sort-and-limit would merge every task's top ``cap`` rows in one
+    task.  Instead a sketch percentile of the hash (rank error at most
+    n / accuracy) gives a threshold that at least ``cap`` rows fall under; only
+    those rows, about ``cap + 2n / accuracy``, are sorted for the final cut, and
+    the result is the same as the full sort.
+    """
+    hashed = rows.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in identity]))
+    n = hashed.count()
+    if n > cap:
+        q = min(1.0, (cap + n / SKETCH_ACCURACY + 1) / n)
+        threshold = hashed.select(F.percentile_approx("__h", q, SKETCH_ACCURACY)).scalar()
+        hashed = hashed.where(F.col("__h") <= threshold)
+    ordered = hashed.orderBy(F.col("__h"), *[F.col(c).asc_nulls_first() for c in identity])
+    return ordered.limit(cap).drop("__h")
 
 
 FILTER_FIELDS = {"unit": UNIT, "radionuclide": "radionuclide", "municipality": MUNI, "medium": MEDIUM}

@@ -215,3 +215,17 @@ def test_complete_per_group_fills_every_member(spark):
     out = classes.complete_per_group(df, ["unit"], "rain_class", members, ["n"]).collect()
     assert len(out) == 8
     assert {(r["unit"], r["rain_class"]): r["n"] for r in out}[(None, ">10")] == 1
+
+
+def test_seeded_sample_equals_full_sort_and_limit(spark):
+    from raintrace.plans.dashboard import seeded_sample
+
+    rows = [(i % 50, float(i % 7)) for i in range(5000)] + [(1, 1.0)] * 30  # repeated rows
+    df = spark.createDataFrame(rows, "a long, b double")
+    for cap in (10, 1000, 6000):
+        got = sorted(tuple(r) for r in seeded_sample(df, cap, 42, ["a", "b"]).collect())
+        h = F.xxhash64(F.lit(42), F.col("a"), F.col("b"))
+        want = sorted(tuple(r) for r in df.orderBy(h, "a", "b").limit(cap).collect())
+        assert got == want and len(got) == min(cap, len(rows))
+    again = sorted(tuple(r) for r in seeded_sample(df, 10, 42, ["a", "b"]).collect())
+    assert again == sorted(tuple(r) for r in seeded_sample(df, 10, 42, ["a", "b"]).collect())
