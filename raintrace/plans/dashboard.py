@@ -169,8 +169,11 @@ def seeded_sample(rows: DataFrame, cap: int, seed: int, identity: list[str]) ->
     n = hashed.count()
     if n > cap:
         q = min(1.0, (cap + n / SKETCH_ACCURACY + 1) / n)
-        threshold = hashed.select(F.percentile_approx("__h", q, SKETCH_ACCURACY)).scalar()
-        hashed = hashed.where(F.col("__h") <= threshold)
+        # The sketch works in doubles; the cast keeps the order, so every row of
+        # the true first ``cap`` passes the pruning test.
+        as_double = F.col("__h").cast("double")
+        threshold = hashed.select(F.percentile_approx(as_double, q, SKETCH_ACCURACY)).scalar()
+        hashed = hashed.where(as_double <= threshold)
     ordered = hashed.orderBy(F.col("__h"), *[F.col(c).asc_nulls_first() for c in identity])
     return ordered.limit(cap).drop("__h")
 
