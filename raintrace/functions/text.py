@@ -81,7 +81,7 @@ def _decomposition_table() -> tuple[str, str]:
     src, dst = [], []
     for cp in range(0x00A0, 0x0250):
         ch = chr(cp)
-        base = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
+        base = unicodedata.normalize("NFD", ch).encode("ascii", "ignore").decode("ascii")
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
@@ -89,7 +89,7 @@ def _decomposition_table() -> tuple[str, str]:
 
 
 def display_key(col: Column) -> Column:
-    """Display name key: accents split off and every non-ASCII character dropped
+    """Display name key: canonical decomposition (accents split off), every non-ASCII character dropped
     (so Œ and ’ vanish), lower case, ``-`` -> space, outer white space removed;
     ``''`` for null.
     """

@@ -238,7 +238,8 @@ def weather_duplicate_conflicts(spark: SparkSession, base_dir: str) -> DataFrame
 def weather_monthly_rain_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly rain and snow statistics per weather grid point."""
     w = read_table(spark, base_dir, "weather_daily")
-    kept = clean.weather_required(w).withColumn("day", parse.compact_day(F.col("date"))).where(F.col("day").isNotNull())
+    kept = (clean.weather_required(w).withColumn("day", parse.compact_day(F.col("date"))).where(F.col("day").isNotNull())
+            .withColumn("prenei", parse.nan_to_null(F.col("prenei"))))
     return kept.groupBy("lambx", "lamby", F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("preliq") >= 1, 1)).alias("rain_days"),
         F.sum("preliq").alias("total_rain"), F.max("preliq").alias("max_rain"),
