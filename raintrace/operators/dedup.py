@@ -1,18 +1,19 @@
 """Ordered de-duplication: keep one row per key chosen by an explicit order.
 
 ``dropDuplicates`` keeps an arbitrary row, so it is never used where the kept
-row matters.  A row number over the key, ordered explicitly, picks the row;
-null key parts compare equal because partitioning treats nulls as one value.
+row matters.  A grouped ``min_by`` over the row struct, in an explicit order,
+picks the row; null key parts compare equal because grouping treats nulls as
+one value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_RANK = "__rank"
+_ROW = "__kept_row"
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -21,15 +22,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     (nulls first).  Columns keep their names and order; with ``count_col`` the
     number of input rows carrying the key is added.
 
-    One shuffle on the key and one sort per partition; copies per key are few
-    in delivered data, so a map-side combine would save little and cost a
-    second sort.
+    A grouped ``min_by`` over the row struct, aggregated partially before the
+    shuffle: however many copies one key has, each map task sends one row for
+    it, so a key holding a large share of the input never lands whole in one
+    task.
     """
+    payload = [c for c in df.columns if c not in keys]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranked = df.withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)))
+    aggs = [F.min_by(F.struct(*payload), F.struct(*order_cols)).alias(_ROW)]
     if count_col:
-        ranked = ranked.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return ranked.where(F.col(_RANK) == 1).drop(_RANK)
+        aggs.append(F.count(F.lit(1)).alias(count_col))
+    grouped = df.groupBy(*keys).agg(*aggs)
+    cols = [F.col(c) if c in keys else F.col(f"{_ROW}.{c}").alias(c) for c in df.columns]
+    if count_col:
+        cols.append(F.col(count_col))
+    return grouped.select(*cols)
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:

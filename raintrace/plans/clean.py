@@ -141,15 +141,27 @@ def weather_required(weather: DataFrame) -> DataFrame:
                          & F.col("preliq").isNotNull() & ~F.isnan(F.col("preliq")))
 
 
-def clean_weather_rows(weather: DataFrame, keep_grid: bool = False) -> DataFrame:
-    """Typed weather rows: ``day`` at midnight, snow, rain, WGS84 position."""
-    kept = weather_required(weather).withColumn("day", parse.compact_day(F.col("date")).cast("timestamp_ntz"))
-    kept = kept.where(F.col("day").isNotNull()).withColumns({
+def grid_points_wgs84(weather: DataFrame) -> DataFrame:
+    """Distinct (lambx, lamby) grid points with their WGS84 latitude and longitude."""
+    points = weather.select("lambx", "lamby").distinct().withColumns({
         "__x": F.col("lambx").cast("double") * 100.0,
         "__y": F.col("lamby").cast("double") * 100.0,
-        "prenei": parse.nan_to_null(F.col("prenei")),
     })
-    located = with_wgs84_from_lambert2e(kept, "__x", "__y")
+    return with_wgs84_from_lambert2e(points, "__x", "__y").select("lambx", "lamby", "latitude", "longitude")
+
+
+def clean_weather_rows(weather: DataFrame, keep_grid: bool = False, max_broadcast_points: int = 2_000_000) -> DataFrame:
+    """Typed weather rows: ``day`` at midnight, snow, rain, WGS84 position.
+
+    Grid points repeat every day, so only distinct points are converted and
+    joined back.  The point table is bounded by the grid, not by the days; it
+    is broadcast after its size is counted, else joined by a shuffle.
+    """
+    kept = weather_required(weather).withColumn("day", parse.compact_day(F.col("date")).cast("timestamp_ntz"))
+    kept = kept.where(F.col("day").isNotNull()).withColumn("prenei", parse.nan_to_null(F.col("prenei")))
+    points = grid_points_wgs84(kept)
+    points = small_side(points, points.count(), max_broadcast_points)
+    located = kept.join(points, ["lambx", "lamby"], "inner")
     cols = ["day", "prenei", "preliq", "latitude", "longitude"]
     return located.select(*(["lambx", "lamby"] if keep_grid else []), *cols)
 

@@ -13,10 +13,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     already scan in parallel and pass through unchanged, so at scale this adds
     no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as they are
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
