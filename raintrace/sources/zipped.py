@@ -10,15 +10,20 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from raintrace.sources.delivered import SAMPLE_HEADER
 
+# The decoder runs in Python workers; ship this module's code with the task so
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class ArchiveError(ValueError):
     """An archive does not hold exactly one CSV file."""
@@ -61,4 +66,5 @@ def read_zipped_csv(spark: SparkSession, path: str, columns: Sequence[str] = SAM
     archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
                 .select("path", "content"))
     schema = "archive string, source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in columns)
-    return archives.mapInPandas(lambda it: _rows_of(it, columns, sep), schema)
+    wanted = list(columns)
+    return archives.mapInPandas(lambda it: _rows_of(it, wanted, sep), schema)
