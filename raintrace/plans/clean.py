@@ -369,6 +369,33 @@ def link_samples_to_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return linked_stage(spark, base_dir)
 
 
+LINKED_SCHEMA = (
+    "date_start_sampling_radioactivity timestamp_ntz, date_end_sampling_radioactivity string, "
+    "result_radioactivity double, absolute_uncertainty_radioactivity string, unit_radioactivity string, "
+    "municipality_name string, species_measurement_environment_radioactivity string, "
+    "nature_measurement_environment_radioactivity string, radionuclide string, measurement_environment string, "
+    "latitude double, longitude double, date_weather timestamp_ntz, snowfall double, rainfall double, "
+    "distance_measurement_weather_and_radiation_m double"
+)
+
+
+def load_linked_table(spark: SparkSession, path: str) -> DataFrame:
+    """Dashboard rows from a written linked table; a typed empty table when
+    nothing was written there yet (so every view shows "no data")."""
+    from raintrace.operators.joins import require_columns
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], LINKED_SCHEMA)
+    linked = spark.read.parquet(path)
+    require_columns(linked, LINKED_COLUMNS, f"linked table at {path}")
+    linked = linked.select(*LINKED_COLUMNS)
+    return (linked.where(F.col("result_radioactivity").isNotNull()
+                         & F.col("date_start_sampling_radioactivity").isNotNull())
+            .withColumn("measurement_environment", text.english_medium(F.col("measurement_environment"))))
+
+
 def load_linked_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """The linked table loaded for analysis (the rows every dashboard job reads)."""
     return dashboard_rows(spark, base_dir)

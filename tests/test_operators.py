@@ -229,3 +229,26 @@ def test_seeded_sample_equals_full_sort_and_limit(spark):
         assert got == want and len(got) == min(cap, len(rows))
     again = sorted(tuple(r) for r in seeded_sample(df, 10, 42, ["a", "b"]).collect())
     assert again == sorted(tuple(r) for r in seeded_sample(df, 10, 42, ["a", "b"]).collect())
+
+
+def test_merge_keeps_both_keys_and_suffixes_clashes(spark):
+    from raintrace.operators.joins import merge, require_columns
+
+    left = spark.createDataFrame([("A", 1, "x"), ("B", 2, "y"), (None, 3, "z")], "nom string, v long, tag string")
+    right = spark.createDataFrame([("A", 10.0, "r"), (None, 11.0, "s")], "name string, lat double, tag string")
+    out = merge(left, right, "nom", "name", "left")
+    assert out.columns == ["nom", "v", "tag", "name", "lat", "tag_right"]
+    rows = {r["v"]: (r["name"], r["lat"], r["tag_right"]) for r in out.collect()}
+    assert rows == {1: ("A", 10.0, "r"), 2: (None, None, None), 3: (None, None, None)}
+    assert merge(left, right, "nom", "name", "inner").count() == 1
+    with pytest.raises(ValueError, match="lacks required columns"):
+        require_columns(left, ["nom", "population"])
+    with pytest.raises(ValueError):
+        merge(left, right, "nom", "name", "cross")
+
+
+def test_guarded_load_gives_typed_empty_rows(spark, scratch):
+    from raintrace.plans.clean import LINKED_COLUMNS, load_linked_table
+
+    empty = load_linked_table(spark, f"{scratch}/nothing-here")
+    assert empty.columns == LINKED_COLUMNS and empty.count() == 0
