@@ -422,6 +422,23 @@ SELECT date_start_sampling_radioactivity, municipality_name, radionuclide, resul
        CAST(days_found AS INTEGER) AS days_found, CASE WHEN days_found > 0 THEN rain_3d END AS rain_3d
 FROM linked JOIN a USING (sid)"""
 
+ANTECEDENT_RAIN_SPEARMAN_SQL = CLEAN_RUN_CTES + """,
+daily AS (SELECT latitude, longitude, CAST(day AS DATE) AS day, max(preliq) AS rain FROM weather GROUP BY 1, 2, 3),
+a AS (SELECT l.sid, sum(d.rain) AS rain_3d
+      FROM linked l JOIN daily d ON d.latitude = l.grid_latitude AND d.longitude = l.grid_longitude
+        AND d.day BETWEEN CAST(l.date_start_sampling_radioactivity AS DATE) - 2 AND CAST(l.date_start_sampling_radioactivity AS DATE)
+      GROUP BY 1),
+r AS (SELECT CASE measurement_environment WHEN 'Sol' THEN 'Soil' WHEN 'sol' THEN 'Soil' WHEN 'Eau' THEN 'Water'
+                  WHEN 'eau' THEN 'Water' ELSE measurement_environment END AS medium,
+             unit_radioactivity AS unit, rain_3d, result_radioactivity AS result FROM linked JOIN a USING (sid)),
+k AS (SELECT *,
+  rank() OVER (PARTITION BY medium, unit ORDER BY rain_3d) + (count(*) OVER (PARTITION BY medium, unit, rain_3d) - 1) / 2.0 AS r1,
+  rank() OVER (PARTITION BY medium, unit ORDER BY result) + (count(*) OVER (PARTITION BY medium, unit, result) - 1) / 2.0 AS r2
+  FROM r)
+SELECT medium, unit, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND stddev_pop(rain_3d) > 0 AND stddev_pop(result) > 0 THEN corr(r1, r2) END AS rho
+FROM k GROUP BY 1, 2"""
+
 LAMBERT_GRID_TO_WGS84_SQL = "WITH " + WEATHER_STAGES_SQL.replace(
     "WHERE lambx IS NOT NULL AND lamby IS NOT NULL AND date IS NOT NULL AND preliq IS NOT NULL AND NOT isnan(preliq)),",
     "WHERE lambx IS NOT NULL AND lamby IS NOT NULL),").replace(
@@ -506,6 +523,7 @@ REPORT_SQL = {
     "station_link_load": STATION_LINK_LOAD_SQL,
     "link_distance_distribution": LINK_DISTANCE_DISTRIBUTION_SQL,
     "antecedent_rain_3day": ANTECEDENT_RAIN_3DAY_SQL,
+    "antecedent_rain_spearman": ANTECEDENT_RAIN_SPEARMAN_SQL,
     "lambert_grid_to_wgs84": LAMBERT_GRID_TO_WGS84_SQL,
     "ingest_commune_features": INGEST_COMMUNE_FEATURES_SQL,
     "shape_name_join": SHAPE_NAME_JOIN_SQL,
