@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the clean run, used by the tests to check
+"""Check SQL (DuckDB dialect) for the clean run, used by the tests to check
 the Spark jobs against an independent formulation over the same tables.
 
 The link is stated as a brute-force same-day join ranked by distance; names use

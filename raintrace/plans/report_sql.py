@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analysis, audit and spatial jobs.
+"""Check SQL (DuckDB dialect) for the analysis, audit and spatial jobs.
 
 Each statement restates a job's result over the same tables from scratch --
 the clean run as CTEs (``clean_sql``), then plain grouping, windows and, for
