@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has task slots.
+    """Spread a scan that yields fewer splits than the cluster has task slots.
 
     A table landed as one large row group is read by one task, which would then
     run every narrow step before the first shuffle alone.  Tables of many files
@@ -18,7 +19,11 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) read as they are
         return df
-    return df.repartition(slots) if splits < slots else df
+    if splits >= slots:
+        return df
+    # Hash of the whole row: deterministic on retry and even, without the
+    # per-partition sort that a round-robin repartition performs first.
+    return df.repartition(slots, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
