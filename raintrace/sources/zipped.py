@@ -1,8 +1,9 @@
 """Zip archives that must each hold exactly one CSV file.
 
-Archives are read as binary files, one archive per task; the single CSV
-member is decoded inside the task and its lines come back as rows, so the
-decompression is spread over the cluster and nothing passes the driver.  An
+Archives are read as binary files, one archive per task (zip members cannot
+be split); the single CSV member is decoded inside the task and its lines come
+back in bounded chunks, so decompression is spread over the cluster and
+nothing passes the driver.  An
 archive with no CSV or with several fails the job with a clear error.
 """
 
@@ -38,26 +39,41 @@ def single_csv_member(archive: zipfile.ZipFile, name: str) -> str:
     return members[0]
 
 
-def _rows_of(batches: Iterator[pd.DataFrame], columns: Sequence[str], sep: str) -> Iterator[pd.DataFrame]:
+CHUNK_ROWS = 50_000
+
+
+def _rows_of(batches: Iterator[pd.DataFrame], columns: Sequence[str], sep: str,
+             chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
+    """Decode each archive's CSV member, yielding at most ``chunk_rows`` rows at a
+    time so a large archive streams through the task instead of filling it."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             archive_name = path.rsplit("/", 1)[-1]
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 member = single_csv_member(archive, archive_name)
+                source = member.rsplit("/", 1)[-1]
                 with archive.open(member) as fh:
                     reader = csv.reader(io.TextIOWrapper(fh, encoding="utf-8", newline=""), delimiter=sep)
                     header = next(reader, [])
-                    pos = {h: i for i, h in enumerate(header)}
-                    out = {c: [] for c in columns}
-                    lines, names = [], []
-                    for n, cells in enumerate(reader, start=1):
+                    pos = [header.index(c) if c in header else None for c in columns]
+                    lines: list[int] = []
+                    cells: list[list[str | None]] = [[] for _ in columns]
+                    for n, row in enumerate(reader, start=1):
                         lines.append(n)
-                        names.append(member.rsplit("/", 1)[-1])
-                        for c in columns:
-                            i = pos.get(c)
-                            cell = cells[i] if i is not None and i < len(cells) else None
-                            out[c].append(None if cell == "" else cell)
-            yield pd.DataFrame({"archive": archive_name, "source_file": names, "line_no": lines, **out})
+                        for out, i in zip(cells, pos):
+                            cell = row[i] if i is not None and i < len(row) else None
+                            out.append(None if cell == "" else cell)
+                        if len(lines) >= chunk_rows:
+                            yield _frame(archive_name, source, lines, columns, cells)
+                            lines, cells = [], [[] for _ in columns]
+                    if lines:
+                        yield _frame(archive_name, source, lines, columns, cells)
+
+
+def _frame(archive: str, source: str, lines: list[int], columns: Sequence[str],
+           cells: list[list[str | None]]) -> pd.DataFrame:
+    return pd.DataFrame({"archive": archive, "source_file": source, "line_no": lines,
+                         **{c: v for c, v in zip(columns, cells)}})
 
 
 def read_zipped_csv(spark: SparkSession, path: str, columns: Sequence[str] = SAMPLE_HEADER,
