@@ -97,14 +97,22 @@ def approx_median_per_medium(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.percentile_approx(F.col(R), 0.5, 10_000).alias("median_result"))
 
 
+SKETCH_RSD = 0.004
+
+
 def approx_distinct_sites_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per month: exact sample count, sketch counts of distinct points and municipalities."""
+    """Per month: exact sample count, sketch counts of distinct points and municipalities.
+
+    A fine HyperLogLog++ sketch (relative error 0.4 %, about 100 KB per month
+    and task): small counts come out of its linear-counting range exact unless
+    two values share a register, which the many registers make rare.
+    """
     rows = dashboard_rows(spark, base_dir)
     point = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
                    F.struct(F.col("latitude"), F.col("longitude")))
     return rows.groupBy(F.trunc(D, "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("samples"), F.approx_count_distinct(point, 0.01).alias("sites"),
-        F.approx_count_distinct(F.col(MUNI), 0.01).alias("municipalities"))
+        F.count(F.lit(1)).alias("samples"), F.approx_count_distinct(point, SKETCH_RSD).alias("sites"),
+        F.approx_count_distinct(F.col(MUNI), SKETCH_RSD).alias("municipalities"))
 
 
 def rain_class_summary(spark: SparkSession, base_dir: str) -> DataFrame:
