@@ -26,7 +26,7 @@ def _required(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_first_per_sample_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """First delivered row per sample key (file name, then line) with the copy count."""
-    first = clean.first_copies(_required(spark, base_dir), count_col="copies")
+    first = clean.first_copies_stage(spark, base_dir)
     return first.select(*KEY, "source_file", "line_no", "resultat", "unite", F.col("copies").cast("bigint"))
 
 
@@ -91,7 +91,8 @@ def gazetteer_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _parsed_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean.parsed_samples(clean.first_copies(_required(spark, base_dir)))
+    """Results of the clean run before its fences (the written parsed stage)."""
+    return clean.parsed_stage(spark, base_dir)
 
 
 def iqr_outlier_fences(spark: SparkSession, base_dir: str, t: float = 1000.0) -> DataFrame:
@@ -138,11 +139,11 @@ def iqr_fences_by_radionuclide(spark: SparkSession, base_dir: str, t: float = 1.
 
 def clean_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts after each stage of the clean run, raw lines to linked rows."""
-    raw = read_table(spark, base_dir, "rad_samples")
+    raw = read_table(spark, base_dir, "rad_samples", spread=False)
     required = clean.required_samples(clean.tokenised_samples(raw))
-    first = clean.first_copies(required)
     stages = [
-        ("raw", raw), ("required", required), ("first_copy", first), ("numeric", clean.parsed_samples(first)),
+        ("raw", raw), ("required", required), ("first_copy", clean.first_copies_stage(spark, base_dir)),
+        ("numeric", clean.parsed_stage(spark, base_dir)),
         ("fenced", clean.clean_radiation_stage(spark, base_dir)),
         ("geolocated", clean.geolocated_stage(spark, base_dir)), ("linked", clean.linked_stage(spark, base_dir)),
     ]

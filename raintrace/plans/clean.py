@@ -238,13 +238,20 @@ def _tables(spark: SparkSession, base_dir: str):
     return {n: read_table(spark, base_dir, n) for n in ("rad_samples", "commune_gazetteer", "weather_daily")}
 
 
+def first_copies_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First delivered copy per sample key with its copy count, written once and
+    shared by the clean run and the de-duplication audits."""
+    def build() -> DataFrame:
+        required = required_samples(tokenised_samples(read_table(spark, base_dir, "rad_samples")))
+        return first_copies(required, count_col="copies")
+    return written_stage(spark, base_dir, "first_copies", build)
+
+
 def parsed_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """First copies with parsed results, written once: the fence quantiles and
     the fence filter both read it instead of repeating the de-duplication."""
-    def build() -> DataFrame:
-        required = required_samples(tokenised_samples(read_table(spark, base_dir, "rad_samples")))
-        return parsed_samples(first_copies(required)).select(*RAW_COLUMNS)
-    return written_stage(spark, base_dir, "parsed", build)
+    return written_stage(spark, base_dir, "parsed", lambda: parsed_samples(
+        first_copies_stage(spark, base_dir).select(*DELIVERY_ORDER, *RAW_COLUMNS)).select(*RAW_COLUMNS))
 
 
 def clean_radiation_stage(spark: SparkSession, base_dir: str) -> DataFrame:
