@@ -430,7 +430,8 @@ a AS (SELECT l.sid, sum(d.rain) AS rain_3d
       GROUP BY 1),
 r AS (SELECT CASE measurement_environment WHEN 'Sol' THEN 'Soil' WHEN 'sol' THEN 'Soil' WHEN 'Eau' THEN 'Water'
                   WHEN 'eau' THEN 'Water' ELSE measurement_environment END AS medium,
-             unit_radioactivity AS unit, rain_3d, result_radioactivity AS result FROM linked JOIN a USING (sid)),
+             unit_radioactivity AS unit, round(rain_3d, 6) AS rain_3d, result_radioactivity AS result
+      FROM linked JOIN a USING (sid)),
 k AS (SELECT *,
   rank() OVER (PARTITION BY medium, unit ORDER BY rain_3d) + (count(*) OVER (PARTITION BY medium, unit, rain_3d) - 1) / 2.0 AS r1,
   rank() OVER (PARTITION BY medium, unit ORDER BY result) + (count(*) OVER (PARTITION BY medium, unit, result) - 1) / 2.0 AS r2
