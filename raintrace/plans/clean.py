@@ -330,20 +330,27 @@ def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
     return reports
 
 
-def linked_stage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The linked table of ``base_dir`` for this session, running the clean run once."""
+def linked_stage(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
+    """The linked table of ``base_dir`` for this session, running the clean run once.
+
+    With ``year``, only that year's partition of the written table is read.
+    """
     path = known_path(spark, base_dir, "linked")
     if path is None:
         out_dir = run_folder(spark, "clean-run")
         run_clean(spark, base_dir, out_dir)
         path = f"{out_dir}/linked"
         remember(spark, base_dir, "linked", path)
-    return spark.read.parquet(path).drop("year").select(*LINKED_COLUMNS)
+    linked = spark.read.parquet(path)
+    if year is not None:
+        linked = linked.where(F.col("year") == F.lit(year))
+    return linked.drop("year").select(*LINKED_COLUMNS)
 
 
-def dashboard_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Linked rows ready for analysis: result and start present, medium labels in English."""
-    linked = linked_stage(spark, base_dir)
+def dashboard_rows(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
+    """Linked rows ready for analysis: result and start present, medium labels in English
+    (with ``year``, read from that year's partition only)."""
+    linked = linked_stage(spark, base_dir, year)
     return (linked.where(F.col("result_radioactivity").isNotNull()
                          & F.col("date_start_sampling_radioactivity").isNotNull())
             .withColumn("measurement_environment", text.english_medium(F.col("measurement_environment"))))

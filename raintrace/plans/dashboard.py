@@ -76,8 +76,10 @@ def _period_rows(rows: DataFrame, year: int | None, month: int | None) -> DataFr
 
 def map_points_winsorised(spark: SparkSession, base_dir: str, year: int | None = None,
                           month: int | None = None) -> DataFrame:
-    """Map points of a period, colour = result clipped to its 5th-95th percentiles."""
-    rows = _period_rows(dashboard_rows(spark, base_dir), year, month)
+    """Map points of a period, colour = result clipped to its 5th-95th percentiles.
+
+    A chosen year prunes the linked table to that year's partition."""
+    rows = _period_rows(dashboard_rows(spark, base_dir, year), year, month)
     rows = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     limits = exact_percentiles(rows, R, [0.05, 0.95], count_out="n").select(
         F.struct(F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"), F.col("n").alias("n")).alias("s")).scalar()

@@ -23,3 +23,15 @@ def test_sample_scan_prunes_columns(spark, small_dir):
     raw = clean.read_table(spark, small_dir, "rad_samples", spread=False)
     plan = _plan(raw.select("commune").where("commune IS NOT NULL"))
     assert "ReadSchema: struct<commune:string>" in plan and "IsNotNull(commune)" in plan
+
+
+def test_year_choice_prunes_linked_partitions(spark, small_dir):
+    from raintrace.plans import dashboard
+
+    df = dashboard.map_points_winsorised(spark, small_dir, year=2022)
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    years = {r["date_start_sampling_radioactivity"].year for r in df.collect()}
+    assert years <= {2022}
+    full = dashboard.map_points_winsorised(spark, small_dir).where("year(date_start_sampling_radioactivity) = 2022")
+    assert df.count() == full.count()
