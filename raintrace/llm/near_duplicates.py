@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from raintrace.llm.common import stored
 from raintrace.llm.components import smallest_reachable
 
-SKETCH = 64
-RISK = 1e-9  # that a pair at the limit shares less than ``least_shared``
+SKETCH = 192
+FAMILIES = 4
+RISK = 1e-7  # that a pair at the limit shares less than ``least_shared``
 _POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64), dtype=np.uint64)
 
 
@@ -99,7 +100,10 @@ def set_digest(own: np.ndarray) -> int:
 
 
 def _listed(sets: DataFrame, similarity_pct: int) -> DataFrame:
-    """(value, rep, n): each set under its rarest sketch values, as far as others have them."""
+    """(value, rep, n, place): each set under its rarest sketch values, as far as others have them.
+
+    ``place`` is the value's rank among the set's sketch values, the rarest being 0.
+    """
     sizes = [0] + [indexed_values(n, similarity_pct) for n in range(1, SKETCH + 1)]
     most = F.element_at(F.array(*map(F.lit, sizes)), F.least(F.col("n"), F.lit(SKETCH)).cast("int") + 1)
     values = sets.select("rep", "n", F.explode("sketch").alias("value"))
@@ -108,11 +112,19 @@ def _listed(sets: DataFrame, similarity_pct: int) -> DataFrame:
     shared = (values.join(common, "value").groupBy("rep", "n")
               .agg(F.sort_array(F.collect_list(F.struct("sets", "value"))).alias("own")))
     left = most - (F.least(F.col("n"), F.lit(SKETCH)) - F.size("own"))
-    return shared.where(left > 0).select("rep", "n", F.explode(F.slice("own", F.lit(1), left.cast("int"))).alias("v")).select("v.value", "rep", "n")
+    first = F.least(F.col("n"), F.lit(SKETCH)) - F.size("own")
+    return (shared.where(left > 0).select("rep", "n", first.alias("first"), F.posexplode(F.slice("own", F.lit(1), left.cast("int"))).alias("at", "v"))
+            .select("v.value", "rep", "n", (F.col("first") + F.col("at")).alias("place")))
 
 
-def _alike_in_size(a: Column, b: Column, similarity_pct: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * similarity_pct
+def _may_be_alike(similarity_pct: int) -> Column:
+    """Whether (rep, n, place) and (other, m, there) can be alike if this is their rarest common value.
+
+    Sets known in full then share no more than what follows the value in either.
+    """
+    n, m, rest = F.col("n"), F.col("m"), F.least(F.col("n") - F.col("place"), F.col("m") - F.col("there"))
+    in_size = F.least(n, m) * 100 >= F.greatest(n, m) * similarity_pct
+    return in_size & ((F.greatest(n, m) > SKETCH) | (rest * (100 + similarity_pct) >= (n + m) * similarity_pct))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, similarity_pct: int) -> DataFrame:
@@ -144,6 +156,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: i
         return pd.Series([test(x, y) for x, y in zip(left, right)], dtype=bool)
 
     sketch = lambda key: sets.select(F.col("rep").alias(key), F.col("sketch").alias(f"sketch_{key}"))
+    # Else the planner may compute all sets before it joins.
+    full = full.asNondeterministic()
     pairs = stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(likely("sketch_a", "sketch_b")).select("a", "b"), "likely-pairs")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("doc_id", full("text").alias("f")).select("doc_id", "f.*")
@@ -169,13 +183,14 @@ def group(documents: DataFrame, words: int = 5, similarity_pct: int = 80) -> Dat
     several = every_set.groupBy("rep").agg(F.min("digest").alias("chosen"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     sets = every_set.join(several.select("rep", "chosen"), "rep", "left").where("chosen is null or digest = chosen").drop("chosen")
     listed = stored(_listed(sets, similarity_pct), "lists")
-    # Leaders: in each list, among sets of about the same size, two chosen by hash.
+    # Leaders: in each list, among sets of about the same size, two chosen by hash.  Lists
+    # of one family agree on whom they prefer, so large groups have few leaders.
     level = F.floor(F.log("n") / F.lit(-np.log(similarity_pct / 100)) if similarity_pct < 100 else F.col("n"))
+    preferred = F.xxhash64("rep", F.pmod("value", F.lit(FAMILIES)))
     leaders = (listed.groupBy("value", level.alias("level"))
-               .agg(F.min(F.struct(F.xxhash64("rep"), "rep", "n")).alias("x"), F.max(F.struct(F.xxhash64("rep"), "rep", "n")).alias("y"))
-               .where("x.rep <> y.rep").select("value", "level", F.explode(F.array("x", "y")).alias("l")).select("value", "level", "l.rep", "l.n"))
-    other = leaders.select("value", "level", F.col("rep").alias("other"), F.col("n").alias("m"))
-    stars = (listed.withColumn("level", level).join(other, ["value", "level"]).where("rep <> other").where(_alike_in_size(F.col("n"), F.col("m"), similarity_pct))
+               .agg(F.min(F.struct(preferred, "rep", "n", "place")).alias("x"), F.max(F.struct(preferred, "rep", "n", "place")).alias("y"))
+               .where("x.rep <> y.rep").select("value", "level", F.explode(F.array("x", "y")).alias("l")).select("value", "level", F.col("l.rep").alias("other"), F.col("l.n").alias("m"), F.col("l.place").alias("there")))
+    stars = (listed.withColumn("level", level).join(leaders, ["value", "level"]).where("rep <> other").where(_may_be_alike(similarity_pct))
              .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct())
     links = _confirmed(stars, sets, documents, words, similarity_pct)
     same_id = usable.groupBy("doc_id").agg(F.count_distinct("digest").alias("texts")).where("texts > 1")
@@ -186,8 +201,8 @@ def group(documents: DataFrame, words: int = 5, similarity_pct: int = 80) -> Dat
     placed = listed.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("value")
     placed = stored(placed.join(mixed, "value", "left_semi"), "mixed-lists")
-    partner = placed.select("value", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("component").alias("c"))
-    rest = (placed.join(partner, "value").where("component < c").where(_alike_in_size(F.col("n"), F.col("m"), similarity_pct))
+    partner = placed.select("value", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("place").alias("there"), F.col("component").alias("c"))
+    rest = (placed.join(partner, "value").where("component < c").where(_may_be_alike(similarity_pct))
             .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     more = _confirmed(rest, sets, documents, words, similarity_pct)
     groups = smallest_reachable(links.union(repeated).union(more))
