@@ -30,6 +30,7 @@ _NAMES = re.compile(r"""(?:class|id|role|itemprop|aria-label|hidden)\s*=\s*(?:"(
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 PAGES_TOGETHER = 100
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "option", "button"}
+UNREAD = {"script", "style", "title", "textarea"}  # without an end tag they hold the rest of the page
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var"}
@@ -74,9 +75,8 @@ def parse(source: str | None) -> Page:
                     pass
             continue
         if name in RAW:
-            if not rest.endswith("/"):
-                close = re.compile(rf"</{name}\s*>", re.I).search(source, at)
-                at = close.end() if close else len(source)
+            close = None if name == "svg" and rest.endswith("/") else re.compile(rf"</{name}\s*>", re.I).search(source, at)
+            at = close.end() if close else len(source) if name in UNREAD else at
             continue
         if name in EMPTY:
             page.runs.append((stack[-1][0], block, " "))
@@ -100,8 +100,6 @@ def parse(source: str | None) -> Page:
         page.parents.append(stack[-1][0])
         page.words.append(names)
         stack.append((len(page.tags) - 1, name))
-        if rest.endswith("/"):
-            stack.pop()
     return page
 
 
