@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from raintrace.functions.text import trimmed
 
-NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_RE = r"^(?i)[+-]?(inf|infinity)$"
+NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INFINITY_RE = r"^(?i)[+-]?(inf|infinity)\z"
 
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DMY_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-COMPACT_DAY_RE = r"^[0-9]{8}$"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+DMY_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+COMPACT_DAY_RE = r"^[0-9]{8}\z"
 
 
 def nan_to_null(col: Column) -> Column:

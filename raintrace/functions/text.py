@@ -31,9 +31,13 @@ MEDIUM_LABELS = {"soil": "Sol", "water": "Eau"}
 ENGLISH_MEDIUM = {"Sol": "Soil", "sol": "Soil", "Eau": "Water", "eau": "Water"}
 
 
+# Accents typed as characters of their own after the letter.
+COMBINING_MARKS = r"[\x{0300}-\x{036F}]"
+
+
 def _latin_ranges():
-    # Latin-1 Supplement, Latin Extended-A and Latin Extended-B.
-    return range(0x00C0, 0x0250)
+    # Latin-1 Supplement, Latin Extended-A and -B, and Latin Extended Additional.
+    return [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]
 
 
 @lru_cache(maxsize=None)
@@ -62,7 +66,7 @@ def to_ascii(col: Column) -> Column:
     out = col
     for ch, rep in multi:
         out = F.replace(out, F.lit(ch), F.lit(rep))
-    return F.translate(out, src, dst)
+    return F.regexp_replace(F.translate(out, src, dst), COMBINING_MARKS, "")
 
 
 def null_tokens_to_null(col: Column) -> Column:
@@ -79,7 +83,7 @@ def commune_key(col: Column) -> Column:
 def _decomposition_table() -> tuple[str, str]:
     """Letters whose canonical decomposition keeps exactly one ASCII character."""
     src, dst = [], []
-    for cp in range(0x00A0, 0x0250):
+    for cp in [*range(0x00A0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch).encode("ascii", "ignore").decode("ascii")
         if len(base) == 1 and base != ch:

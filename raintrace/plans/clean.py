@@ -150,7 +150,7 @@ def grid_points_wgs84(weather: DataFrame) -> DataFrame:
     return with_wgs84_from_lambert2e(points, "__x", "__y").select("lambx", "lamby", "latitude", "longitude")
 
 
-def clean_weather_rows(weather: DataFrame, keep_grid: bool = False, max_broadcast_points: int = 2_000_000) -> DataFrame:
+def clean_weather_rows(weather: DataFrame, keep_grid: bool = False) -> DataFrame:
     """Typed weather rows: ``day`` at midnight, snow, rain, WGS84 position.
 
     Grid points repeat every day, so only distinct points are converted and
@@ -160,7 +160,6 @@ def clean_weather_rows(weather: DataFrame, keep_grid: bool = False, max_broadcas
     kept = weather_required(weather).withColumn("day", parse.compact_day(F.col("date")).cast("timestamp_ntz"))
     kept = kept.where(F.col("day").isNotNull()).withColumn("prenei", parse.nan_to_null(F.col("prenei")))
     points = grid_points_wgs84(kept)
-    points = small_side(points, points.count(), max_broadcast_points)
     located = kept.join(points, ["lambx", "lamby"], "inner")
     cols = ["day", "prenei", "preliq", "latitude", "longitude"]
     return located.select(*(["lambx", "lamby"] if keep_grid else []), *cols)
@@ -168,17 +167,9 @@ def clean_weather_rows(weather: DataFrame, keep_grid: bool = False, max_broadcas
 
 # ------------------------------------------------------------ geolocation
 
-def small_side(df: DataFrame, estimate_rows: int, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` when its source row count (a metadata-cheap bound) is
-    below ``max_rows``; otherwise leave the join strategy to the planner and AQE."""
-    return F.broadcast(df) if estimate_rows <= max_rows else df
-
-
-def geolocate(clean: DataFrame, gazetteer: DataFrame, gazetteer_rows: int | None = None) -> DataFrame:
+def geolocate(clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Samples with the coordinates of their commune and a parsed start timestamp."""
     gaz = gazetteer.select("nom", "latitude", "longitude")
-    if gazetteer_rows is not None:
-        gaz = small_side(gaz, gazetteer_rows)
     joined = clean.join(gaz, clean["commune"] == gaz["nom"], "inner").drop("nom")
     joined = joined.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     joined = joined.withColumn("date_debut_prelevement", parse.start_timestamp(F.col("date_debut_prelevement")))
@@ -234,10 +225,6 @@ def link(geolocated: DataFrame, weather: DataFrame, bound_m: float = LINK_BOUND_
 
 # ------------------------------------------------------------ job stages
 
-def _tables(spark: SparkSession, base_dir: str):
-    return {n: read_table(spark, base_dir, n) for n in ("rad_samples", "commune_gazetteer", "weather_daily")}
-
-
 def first_copies_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """First delivered copy per sample key with its copy count, written once and
     shared by the clean run and the de-duplication audits."""
@@ -270,15 +257,9 @@ def clean_weather_stage(spark: SparkSession, base_dir: str) -> DataFrame:
                          lambda: clean_weather_rows(read_table(spark, base_dir, "weather_daily"), keep_grid=True))
 
 
-def _gazetteer_rows(spark: SparkSession, base_dir: str) -> int:
-    # Parquet row counts come from file footers: a cheap, exact size bound.
-    return read_table(spark, base_dir, "commune_gazetteer").count()
-
-
 def geolocated_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     return written_stage(spark, base_dir, "geolocated", lambda: geolocate(
-        clean_radiation_stage(spark, base_dir), clean_gazetteer_stage(spark, base_dir),
-        _gazetteer_rows(spark, base_dir)))
+        clean_radiation_stage(spark, base_dir), clean_gazetteer_stage(spark, base_dir)))
 
 
 @dataclass
@@ -302,7 +283,7 @@ def geolocation_counts(clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def linked_grid_stage(spark: SparkSession, base_dir: str, bound_m: float = LINK_BOUND_M) -> DataFrame:
     """The linked rows plus the chosen grid point (``grid_latitude``, ``grid_longitude``)."""
-    return written_stage(spark, base_dir, "linked_grid", lambda: link(
+    return written_stage(spark, base_dir, f"linked_grid_{bound_m:g}", lambda: link(
         geolocated_stage(spark, base_dir), clean_weather_stage(spark, base_dir), bound_m, keep_grid_point=True))
 
 
@@ -317,7 +298,7 @@ def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
     linked = linked_grid_stage(spark, base_dir, bound_m).select(*LINKED_COLUMNS)
     (linked.withColumn("year", F.year("date_start_sampling_radioactivity"))
      .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/linked"))
-    written = spark.read.parquet(f"{out_dir}/linked").drop("year")
+    written = spark.read.schema(f"{LINKED_SCHEMA}, year int").parquet(f"{out_dir}/linked").drop("year")
     (written.write.mode("overwrite").option("sep", ";").option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{out_dir}/linked_csv"))
     geo_counts = geolocation_counts(clean, gazetteer).first()
@@ -341,7 +322,7 @@ def linked_stage(spark: SparkSession, base_dir: str, year: int | None = None) ->
         run_clean(spark, base_dir, out_dir)
         path = f"{out_dir}/linked"
         remember(spark, base_dir, "linked", path)
-    linked = spark.read.parquet(path)
+    linked = spark.read.schema(f"{LINKED_SCHEMA}, year int").parquet(path)
     if year is not None:
         linked = linked.where(F.col("year") == F.lit(year))
     return linked.drop("year").select(*LINKED_COLUMNS)

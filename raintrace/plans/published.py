@@ -142,7 +142,7 @@ def fd_bin_count(spark: SparkSession, base_dir: str) -> DataFrame:
             .when(n <= 1, F.lit(5))
             .when(iqr <= 0, F.least(F.lit(50), F.greatest(F.lit(5), F.bround(F.sqrt(n.cast("double")), 0).cast("int"))))
             .when(F.col("hi") == F.col("lo"), F.lit(5))
-            .otherwise(F.least(F.lit(60), F.greatest(F.lit(6), F.ceil((F.col("hi") - F.col("lo")) / width).cast("int")))))
+            .otherwise(F.least(F.lit(60.0), F.greatest(F.lit(6.0), F.ceil((F.col("hi") - F.col("lo")) / width).cast("double"))).cast("int")))
     return out.select(F.col(UNIT).alias("unit"), n.alias("n"), bins.cast("int").alias("bins"))
 
 

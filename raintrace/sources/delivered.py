@@ -11,7 +11,7 @@ its position within the split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,14 +27,34 @@ SAMPLE_HEADER = [
     "commune", "espece", "nature", "radion", "milieu_de_collecte",
 ]
 
+# Column titles in files of the public data portal.
+SAMPLE_TITLES = {
+    "Date de début de prélèvement": "date_debut_prelevement",
+    "Date de fin de prélèvement": "date_fin_prelevement",
+    "Résultat": "resultat",
+    "Incertitude absolue": "incertitude_absolue",
+    "Unité": "unite",
+    "Commune": "commune",
+    "Espèce": "espece",
+    "Nature": "nature",
+    "Radion": "radion",
+    "Milieu de collecte": "milieu_de_collecte",
+}
+REQUIRED_COLUMNS = ["date_debut_prelevement", "resultat", "unite", "commune", "radion"]
+
 
 def read_delivered_files(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = SAMPLE_HEADER,
-                         sep: str = ";", spare_columns: int = 4) -> DataFrame:
+                         sep: str = ";", titles: Mapping[str, str] = SAMPLE_TITLES,
+                         required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """``source_file``, ``line_no`` (data lines from 1) and ``columns`` as text.
 
-    Columns a file does not carry are null; extra columns are ignored.
+    A header cell names a column by its id or its title in ``titles``.  A file without
+    one of the ``required`` columns fails the job; other columns it does not carry are
+    null, and extra columns are ignored.
     """
-    width = len(columns) + spare_columns
+    # One narrow pass finds the widest line, so no column is cut off.
+    separators = F.length("value") - F.length(F.replace(F.col("value"), F.lit(sep), F.lit("")))
+    width = 1 + ((spark.read.text(list(paths) if not isinstance(paths, str) else paths).agg(F.max(separators)).first()[0] or 0) // len(sep))
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     cells = (spark.read.schema(schema).option("sep", sep).option("header", False)
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -48,17 +68,20 @@ def read_delivered_files(spark: SparkSession, paths: str | Sequence[str], column
     before = F.coalesce(F.sum("__n").over(Window.partitionBy("source_file").orderBy("__block")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     splits = splits.withColumn("__offset", before)
-    numbered = cells.join(F.broadcast(splits.select("source_file", "__block", "__first", "__offset")),
+    numbered = cells.join(splits.select("source_file", "__block", "__first", "__offset"),
                           ["source_file", "__block"])
     numbered = numbered.withColumn("__line", F.col("__offset") + F.col("__rid") - F.col("__first"))
     headers = numbered.where(F.col("__line") == 0).select(
         "source_file", *[F.col(f"c{i}").alias(f"h{i}") for i in range(width)])
-    data = numbered.where(F.col("__line") > 0).join(F.broadcast(headers), "source_file")
+    data = numbered.where(F.col("__line") > 0).join(headers, "source_file")
     named = []
     for name in columns:
+        names = [name, *(title for title, column in titles.items() if column == name)]
         expr = None
         for i in range(width):
-            cond = F.col(f"h{i}") == F.lit(name)
+            cond = F.regexp_replace(F.trim(f"h{i}"), "^\ufeff", "").isin(*names)
             expr = F.when(cond, F.col(f"c{i}")) if expr is None else expr.when(cond, F.col(f"c{i}"))
+        if name in required:
+            expr = expr.otherwise(F.raise_error(F.concat(F.lit(f"column {name} is missing in "), "source_file")).cast("string"))
         named.append(expr.alias(name))
     return data.select("source_file", F.col("__line").cast("bigint").alias("line_no"), *named)

@@ -13,14 +13,14 @@ def test_clean_run_has_no_python_or_cartesian_nodes(spark, small_dir):
     raw = clean.read_table(spark, small_dir, "rad_samples")
     gaz = clean.clean_gazetteer_rows(clean.read_table(spark, small_dir, "commune_gazetteer"))
     weather = clean.clean_weather_rows(clean.read_table(spark, small_dir, "weather_daily"))
-    linked = clean.link(clean.geolocate(clean.clean_samples(raw), gaz, 300), weather)
+    linked = clean.link(clean.geolocate(clean.clean_samples(raw), gaz), weather)
     plan = _plan(linked)
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
 
 
 def test_sample_scan_prunes_columns(spark, small_dir):
-    raw = clean.read_table(spark, small_dir, "rad_samples", spread=False)
+    raw = clean.read_table(spark, small_dir, "rad_samples")
     plan = _plan(raw.select("commune").where("commune IS NOT NULL"))
     assert "ReadSchema: struct<commune:string>" in plan and "IsNotNull(commune)" in plan
 

@@ -45,6 +45,19 @@ def test_delivered_files_matched_by_header_name(spark, scratch):
     assert got[("rad_water_2020-01-01_to_2021-01-01_b000000.csv", 3)]["radion"] == "Tritium"
 
 
+def test_delivered_files_keep_every_column(spark, scratch):
+    titles = ["Date de début de prélèvement", "Unité", "Commune", "Radion", *[f"autre {i}" for i in range(15)], "Résultat"]
+    _write(os.path.join(scratch, "rad_water_a.csv"), [";".join(titles), ";".join(["2020-01-02", "Bq", "Lyon", "K40", *["x"] * 15, "0.7"])])
+    row = read_delivered_files(spark, scratch).first()
+    assert (row["date_debut_prelevement"], row["resultat"], row["espece"]) == ("2020-01-02", "0.7", None)
+
+
+def test_delivered_file_without_a_required_column_fails(spark, scratch):
+    _write(os.path.join(scratch, "rad_water_a.csv"), ["Commune;Unité;Radion;Date de début de prélèvement", "Lyon;Bq;K40;2020-01-02"])
+    with pytest.raises(Exception, match="column resultat is missing in rad_water_a.csv"):
+        read_delivered_files(spark, scratch).collect()
+
+
 def test_landing_partitions_and_periods(spark, scratch):
     a = os.path.join(scratch, "in", "rad_water_2020-01-01_to_2021-01-01_b000000.csv")
     os.makedirs(os.path.dirname(a))
