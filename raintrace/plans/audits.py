@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from raintrace.functions import parse, text
 from raintrace.functions.geo import with_wgs84_from_lambert2e
+from raintrace.operators.dedup import join_null_safe
 from raintrace.operators.quantiles import exact_percentiles, fence_bounds
 from raintrace.plans import clean
 from raintrace.sources.tables import read_table
@@ -31,15 +32,18 @@ def keep_first_per_sample_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_conflict_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sample keys delivered more than once and whether the copies disagree."""
-    rows = _required(spark, base_dir)
-    per = rows.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
-        F.count_distinct("resultat").alias("results"), F.count_distinct("unite").alias("units"),
-        F.min_by(F.col("resultat"), F.struct("source_file", "line_no")).alias("kept_result"))
-    return per.where(F.col("copies") >= 2).select(
-        *KEY, F.col("copies").cast("bigint"), F.col("files").cast("bigint"), F.col("results").cast("bigint"),
-        F.col("units").cast("bigint"), "kept_result", ((F.col("results") > 1) | (F.col("units") > 1)).alias("conflict"))
+    """Sample keys delivered more than once and whether the copies disagree.
+
+    Only rows of repeated keys, a small part, reach the distinct counts.
+    """
+    repeated = clean.first_copies_stage(spark, base_dir).where("copies >= 2").select(
+        *KEY, F.col("copies").cast("bigint"), F.col("resultat").alias("kept_result"))
+    rows = join_null_safe(_required(spark, base_dir).select(*KEY, "source_file", "resultat", "unite"), repeated, KEY, "inner")
+    per = rows.groupBy(*KEY, "copies", "kept_result").agg(
+        F.count_distinct("source_file").alias("files"), F.count_distinct("resultat").alias("results"),
+        F.count_distinct("unite").alias("units"))
+    return per.select(*KEY, "copies", "files", "results", "units", "kept_result",
+                      ((F.col("results") > 1) | (F.col("units") > 1)).alias("conflict"))
 
 
 def result_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from raintrace.functions import classes, text
 from raintrace.operators.dedup import join_null_safe
 from raintrace.operators.quantiles import approx_percentiles, exact_percentiles
-from raintrace.operators.stats import average_ranks, least_squares_two_features
+from raintrace.operators.stats import least_squares_two_features, rank_correlation
 from raintrace.plans.clean import dashboard_rows
 
 D = "date_start_sampling_radioactivity"
@@ -223,15 +223,8 @@ def sampling_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rain_result_spearman(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spearman rank correlation of rainfall and result per medium and unit."""
-    rows = dashboard_rows(spark, base_dir).select(MEDIUM, UNIT, RAIN, R)
-    keys = [MEDIUM, UNIT]
-    ranked = average_ranks(average_ranks(rows, keys, RAIN, "rank_rain"), keys, R, "rank_result")
-    agg = ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.corr("rank_rain", "rank_result").alias("rho"),
-        F.stddev_pop(RAIN).alias("sd_rain"), F.stddev_pop(R).alias("sd_result"))
-    usable = (F.col("n") >= 3) & (F.col("sd_rain") > 0) & (F.col("sd_result") > 0)
-    return agg.select(F.col(MEDIUM).alias("medium"), F.col(UNIT).alias("unit"), F.col("n").cast("bigint"),
-                      F.when(usable, F.col("rho")).alias("rho"))
+    rows = dashboard_rows(spark, base_dir).select(F.col(MEDIUM).alias("medium"), F.col(UNIT).alias("unit"), RAIN, R)
+    return rank_correlation(rows, ["medium", "unit"], RAIN, R)
 
 
 def rain_effect_regression(spark: SparkSession, base_dir: str, min_rows: int = 10) -> DataFrame:

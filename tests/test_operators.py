@@ -16,7 +16,8 @@ from raintrace.functions.geo import haversine_m, with_wgs84_from_lambert2e
 from raintrace.operators.dedup import first_per_key
 from raintrace.operators.nearest import nearest_within, pairs_within
 from raintrace.operators.quantiles import exact_percentiles, global_fences
-from raintrace.operators.stats import average_ranks, least_squares_two_features
+from raintrace.operators.stats import average_ranks, least_squares_two_features, rank_correlation
+from raintrace.plans.linkage import rain_before
 
 
 def _hav(a, b, c, d):
@@ -180,6 +181,26 @@ def test_axis_labels(spark):
                    "Radioactivity"]
 
 
+def test_rank_correlation_matches_pandas(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, float(max(0, rng.integers(-20, 6))), float(rng.integers(0, 40))) for g in ("a", "b", None) for _ in range(400)]
+    rows += [("few", 1.0, 2.0), ("few", 2.0, 3.0), ("flat", 1.0, 1.0), ("flat", 1.0, 2.0), ("flat", 1.0, 3.0), ("none", None, 1.0), ("a", None, 9.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {r["g"]: (r["n"], r["rho"]) for r in rank_correlation(df, ["g"], "x", "y", slices=8).collect()}
+    assert got["few"] == (2, None) and got["flat"] == (3, None) and got["none"] == (0, None)
+    for g in ("a", "b", None):
+        own = pd.DataFrame([(x, y) for k, x, y in rows if k == g and x is not None], columns=["x", "y"])
+        assert got[g][0] == 400 and got[g][1] == pytest.approx(own.x.rank().corr(own.y.rank()), abs=1e-12)
+
+
+def test_rain_before_needs_every_day(spark):
+    days = [(1, 1.0), (2, 2.0), (2, 5.0), (4, 8.0)]
+    weather = spark.createDataFrame([(0.0, 0.0, dt.datetime(2020, 1, d), r) for d, r in days],
+                                    "latitude double, longitude double, day timestamp_ntz, preliq double")
+    got = {r["target"].day: r["rain"] for r in rain_before(weather, 3).collect()}
+    assert got == {2: [1.0, None, None], 3: [5.0, 6.0, None], 4: [None, None, None], 5: [8.0, None, None], 6: [None] * 3, 7: [None] * 3}
+
+
 def test_average_ranks_match_pandas(spark):
     rng = np.random.default_rng(1)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 300).astype(str), "v": rng.integers(0, 20, 300).astype(float)})
