@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raintrace.functions import parse, text
-from raintrace.plans.clean import RAW_COLUMNS
+from raintrace.plans.clean import LINKED_SCHEMA, RAW_COLUMNS, run_clean
 from raintrace.session import run_folder
-from raintrace.sources.delivered import read_delivered_files
+from raintrace.sources.delivered import read_delivered_files, read_gazetteer_file, read_weather_files
 from raintrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,22 +41,37 @@ def land_sample_rows(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
     back = raw.sparkSession.read.parquet(f"{out_dir}/samples")
     per_file = back.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     per_file.write.mode("overwrite").parquet(f"{out_dir}/rows_per_file")
-    for r in raw.sparkSession.read.parquet(f"{out_dir}/rows_per_file").toLocalIterator():
-        log.info("landed %s: %d rows", r["source_file"], r["rows"])
+    log.info("landed %s; rows per file are in %s/rows_per_file", out_dir, out_dir)
     return back.select(*LANDED_COLUMNS), per_file
 
 
-def land_delivered_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str) -> DataFrame:
-    """Read delivered ``;`` files (all text, headers matched by name) and land them."""
-    landed, _ = land_sample_rows(read_delivered_files(spark, paths), out_dir)
+def land_delivered_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str,
+                         numbered_by: str | None = None) -> DataFrame:
+    """Read delivered ``;`` files (all text, headers matched by name) and land them.
+
+    ``numbered_by`` names a column of the files that carries the line numbers; without
+    it lines are counted from 1.
+    """
+    extra = [numbered_by] if numbered_by else []
+    rows = read_delivered_files(spark, paths, [*RAW_COLUMNS, *extra])
+    if numbered_by:
+        rows = rows.withColumn("line_no", F.col(numbered_by).cast("bigint"))
+    landed, _ = land_sample_rows(rows, out_dir)
     return landed
 
 
-def land_radiation_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the delivered sample lines of ``base_dir`` as one raw table."""
-    raw = read_table(spark, base_dir, "rad_samples").select("source_file", "line_no", *RAW_COLUMNS)
-    landed, _ = land_sample_rows(raw, run_folder(spark, "land-samples"))
-    return landed
+def linked_from_files(spark: SparkSession, samples: str | Sequence[str], gazetteer: str, weather: str, out_dir: str) -> DataFrame:
+    """The clean run from delivered files alone: land them as tables, link, return the linked table.
+
+    Earlier tables and output in ``out_dir`` are replaced in full, so files that were
+    added, changed or removed since count as in a first run.
+    """
+    tables = {"rad_samples": read_delivered_files(spark, samples), "commune_gazetteer": read_gazetteer_file(spark, gazetteer),
+              "weather_daily": read_weather_files(spark, weather)}
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/landed/{name}.parquet")
+    run_clean(spark, f"{out_dir}/landed", out_dir)
+    return spark.read.schema(f"{LINKED_SCHEMA}, year int").parquet(f"{out_dir}/linked").drop("year")
 
 
 WEATHER_LANDED = ["lambx", "lamby", "date", "day", "prenei", "preliq", "t_q", "ff_q"]

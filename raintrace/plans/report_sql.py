@@ -467,13 +467,6 @@ SELECT lambx, lamby, date, CAST(try_strptime(CASE WHEN regexp_full_match(date, '
        t_q, ff_q
 FROM weather_daily"""
 
-LAND_RADIATION_FILES_SQL = """
-SELECT source_file, line_no, split_part(source_file, '_', 2) AS medium,
-       CAST(try_strptime(split_part(source_file, '_', 3), '%Y-%m-%d') AS DATE) AS period_start,
-       CAST(try_strptime(split_part(source_file, '_', 5), '%Y-%m-%d') AS DATE) AS period_end,
-       date_debut_prelevement, date_fin_prelevement, resultat, incertitude_absolue, unite, commune, espece, nature,
-       radion, milieu_de_collecte
-FROM rad_samples"""
 
 REPORT_SQL = {
     "kpi_cards": KPI_CARDS_SQL,
@@ -529,5 +522,4 @@ REPORT_SQL = {
     "ingest_commune_features": INGEST_COMMUNE_FEATURES_SQL,
     "shape_name_join": SHAPE_NAME_JOIN_SQL,
     "land_weather_grid": LAND_WEATHER_GRID_SQL,
-    "land_radiation_files": LAND_RADIATION_FILES_SQL,
 }

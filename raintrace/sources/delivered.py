@@ -85,3 +85,36 @@ def read_delivered_files(spark: SparkSession, paths: str | Sequence[str], column
             expr = expr.otherwise(F.raise_error(F.concat(F.lit(f"column {name} is missing in "), "source_file")).cast("string"))
         named.append(expr.alias(name))
     return data.select("source_file", F.col("__line").cast("bigint").alias("line_no"), *named)
+
+
+GAZETTEER_SCHEMA = ("code_commune string, code_departement string, nom_standard_majuscule string, population bigint, "
+                    "latitude_centre double, longitude_centre double, latitude_mairie double, longitude_mairie double")
+WEATHER_SCHEMA = "lambx bigint, lamby bigint, date string, prenei double, preliq double, t_q double, ff_q double"
+WEATHER_REQUIRED = ["lambx", "lamby", "date", "prenei", "preliq"]
+
+
+def _read_titled(spark: SparkSession, path: str, sep: str, schema: str, required: Sequence[str]) -> DataFrame:
+    """Columns of ``schema`` matched to the header by name in any case; cells that do not
+    fit their type, and optional columns that the file lacks, are null."""
+    cells = (spark.read.option("sep", sep).option("header", True).option("nullValue", NO_NULL_TEXT).option("emptyValue", "")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    held = {c.strip("\ufeff ").lower(): c for c in cells.columns}
+    missing = [c for c in required if c not in held]
+    if missing:
+        raise ValueError(f"columns {missing} are missing in {path}")
+    return cells.select(*[(cells[f"`{held[f.name]}`"] if f.name in held else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                          for f in T.StructType.fromDDL(schema)])
+
+
+def read_gazetteer_file(spark: SparkSession, path: str) -> DataFrame:
+    """The municipality list from a ``,``-separated file."""
+    required = [f.name for f in T.StructType.fromDDL(GAZETTEER_SCHEMA) if f.name != "code_departement"]
+    return _read_titled(spark, path, ",", GAZETTEER_SCHEMA, required)
+
+
+def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
+    """Daily weather from ``;``-separated files, gzipped or not.
+
+    A gzipped file is read by one task, so a long period should come as several files.
+    """
+    return _read_titled(spark, path, ";", WEATHER_SCHEMA, WEATHER_REQUIRED)

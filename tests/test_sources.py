@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import uuid
@@ -10,8 +11,8 @@ import zipfile
 import pytest
 
 from raintrace.plans import landing
-from raintrace.sources.delivered import read_delivered_files
-from raintrace.sources.geojson import read_feature_collections
+from raintrace.sources.delivered import read_delivered_files, read_gazetteer_file, read_weather_files
+from raintrace.sources.geojson import read_feature_collections, write_feature_collection
 from raintrace.sources.zipped import read_zipped_csv
 
 # Sample lines below are made up for the tests.
@@ -104,8 +105,32 @@ def test_geojson_features(spark, scratch):
     from raintrace.plans.shapes import features_with_keys
 
     out = {r["feature_id"]: r for r in features_with_keys(read_feature_collections(spark, scratch)).collect()}
-    assert (out[1]["name_key"], out[1]["n_vertices"]) == ("saint etienne", 4)
-    assert (out[2]["nom"], out[2]["name_key"]) == (None, "")
+    assert (out["1"]["name_key"], out["1"]["n_vertices"]) == ("saint etienne", 4)
+    assert (out["2"]["nom"], out["2"]["name_key"]) == (None, "")
+
+
+def test_multipolygons_without_ids_survive_a_round_trip(spark, scratch):
+    ring = [[1.0, 2.0], [3.0, 2.0], [3.0, 4.0], [1.0, 2.0]]
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"code": "2A004", "nom": None}, "geometry": {"type": "MultiPolygon", "coordinates": [[ring, ring], [ring]]}},
+        {"type": "Feature", "properties": {"code": "C2", "nom": "B"}, "geometry": {"type": "Polygon", "coordinates": [ring]}}]}
+    with open(os.path.join(scratch, "communes.geojson"), "w") as fh:
+        json.dump(doc, fh)
+    read = read_feature_collections(spark, os.path.join(scratch, "communes.geojson"))
+    write_feature_collection(read, os.path.join(scratch, "out"))
+    for features in (read, read_feature_collections(spark, os.path.join(scratch, "out"))):
+        got = {r["feature_id"]: r["geometry"]["coordinates"] for r in features.collect()}
+        assert got == {"2A004": [[ring, ring], [ring]], "C2": [[ring]]}
+
+
+def test_gazetteer_and_gzipped_weather_files(spark, scratch):
+    with gzip.open(os.path.join(scratch, "days.csv.gz"), "wt") as fh:
+        fh.write("LAMBX;LAMBY;DATE;PRENEI;PRELIQ;AUTRE\n6000;22000;20200102;;1.5;x\n")
+    assert read_weather_files(spark, os.path.join(scratch, "days.csv.gz")).collect() == [(6000, 22000, "20200102", None, 1.5, None, None)]
+    _write(os.path.join(scratch, "communes.csv"), [
+        "population,code_commune,nom_standard_majuscule,latitude_centre,longitude_centre,latitude_mairie,longitude_mairie", '12,01001,"A, B",45.5,,4.5,x'])
+    row = read_gazetteer_file(spark, os.path.join(scratch, "communes.csv")).first()
+    assert tuple(row) == ("01001", None, "A, B", 12, 45.5, None, 4.5, None)
 
 
 def test_consolidation_excludes_its_own_output(spark, scratch):
