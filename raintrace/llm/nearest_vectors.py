@@ -8,7 +8,6 @@ nearest; what remains is scored exactly on the original vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
