@@ -18,9 +18,6 @@ RAIN_CLASSES = [("0", 1), ("1–5", 2), ("5–10", 3), (">10", 4)]
 # Histogram edges (result units): 0, 0.0125 doubling up to 409.6, then 1000.
 HIST_EDGES = [0.0] + [0.0125 * 2 ** i for i in range(16)] + [1000.0]
 
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
-               "September", "October", "November", "December"]
-
 
 def _edge_text(e: float) -> str:
     return f"{e:g}"
@@ -83,10 +80,6 @@ def three_decimals(v: Column) -> Column:
     return F.format_string("%.3f", F.round(v, 3))
 
 
-def trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a timestamp read without zone."""
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")

@@ -35,11 +35,6 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
     return counted.groupBy(*by).agg(*aggs, *extra)
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str], out: str = "median") -> DataFrame:
-    """Per group: exact median of ``value`` (linear interpolation)."""
-    return exact_percentiles(df, value, [0.5], by, "__m").select(*by, F.col("__m")[0].alias(out))
-
-
 def approx_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                        out: str = "q", accuracy: int = 10_000) -> DataFrame:
     """Per group: approximate percentiles, each an input value whose rank is within

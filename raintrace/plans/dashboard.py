@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from raintrace.functions import classes
+from raintrace.functions import classes, text
 from raintrace.operators.quantiles import exact_percentiles, fence_bounds
 from raintrace.plans.clean import LINKED_COLUMNS, dashboard_rows, linked_stage
 
@@ -149,7 +149,7 @@ def rainfall_result_scatter_sample(spark: SparkSession, base_dir: str, unit: str
     seed and input)."""
     rows = dashboard_rows(spark, base_dir)
     if unit != "all":
-        rows = rows.where(F.lower(classes.trim_ws(F.col(UNIT))) == F.lit(unit.strip().lower()))
+        rows = rows.where(F.lower(text.trimmed(F.col(UNIT))) == F.lit(unit.strip().lower()))
     if log_scale:
         rows = rows.where((F.col(RAIN) > 0) & (F.col(R) > 0))
     return seeded_sample(rows, cap, seed, LINKED_COLUMNS).select(RAIN, R, MUNI, D)
@@ -187,7 +187,7 @@ FILTER_FIELDS = {"unit": UNIT, "radionuclide": "radionuclide", "municipality": M
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct trimmed values per filter field, blanks and nan/none left out, ranked."""
     rows = dashboard_rows(spark, base_dir)
-    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), classes.trim_ws(F.col(c)).alias("value"))
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), text.trimmed(F.col(c)).alias("value"))
                                 for f, c in FILTER_FIELDS.items()]))
     values = (rows.select(pairs.alias("p")).select("p.field", "p.value")
               .where(F.col("value").isNotNull() & (F.col("value") != "")
