@@ -1,11 +1,11 @@
-"""Removal of passages that repeat across documents, by winnowing over line hashes.
-
-From each line starts a stretch of lines that reaches half of ``min_words``.  In every
-window of as many words, the stretch with the smallest hash is a fingerprint.  A
-passage of ``min_words`` holds a whole window, so its copies share a fingerprint.  Each
-fingerprint points to its first place in the collection; from there the match is
-extended line by line both ways, and runs of ``min_words`` or more are deleted where
-they come later.  All steps are DataFrame functions.
+"""Removal of passages that repeat across documents, by hashes of short runs of lines.
+
+From each line, downwards and upwards, goes the shortest run of lines that reaches
+``min_words``.  A longer repeated passage is covered by such runs, and each of them
+repeats too.  So it is enough to look up where each run hash comes first in the
+collection, to cut all later copies, and to merge the runs that touch.  The work grows
+with the number of lines, and no pairs of documents are made.  All steps are DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, pos, i, h, words, before) per line with text; ``before`` counts the words above it."""
+    """(row, doc_id, pos, i, h, words, after, before) per line with text.
+
+    ``before`` counts the words above the line, ``after`` those up to its end.
+    """
     lines = (_keyed(documents.select("doc_id", "text")).where("text is not null")
              .select(F.col("_row").alias("row"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
              .where(~F.col("line").rlike(BLANK))
@@ -33,49 +36,51 @@ def _lines(documents: DataFrame) -> DataFrame:
              .dropDuplicates(["row", "pos"]))
     order = Window.partitionBy("row").orderBy("pos")
     return (lines.withColumn("i", F.row_number().over(order))
-            .withColumn("before", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")))
+            .withColumn("after", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("before", F.col("after") - F.col("words")))
+
+
+def _runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """(row, doc_id, u, i, end, first, last): the shortest runs of ``min_words`` from each line down and up.
+
+    ``u`` is the hash of the run, ``i`` and ``end`` number its lines, ``first`` and ``last`` are their positions.
+    """
+    down = Window.partitionBy("row").orderBy("before").rangeBetween(0, min_words - 1)
+    up = Window.partitionBy("row").orderBy("after").rangeBetween(1 - min_words, 0)
 
+    def run(reach):
+        return F.struct(F.xxhash64(F.collect_list("h").over(reach)).alias("u"), F.min("i").over(reach).alias("i"), F.max("i").over(reach).alias("end"),
+                        F.min("pos").over(reach).alias("first"), F.max("pos").over(reach).alias("last"), F.sum("words").over(reach).alias("words"))
 
-def _fingerprints(lines: DataFrame, unit: int) -> DataFrame:
-    """(row, doc_id, i, u): the lines at which the smallest stretch of some window starts."""
-    reach = Window.partitionBy("row").orderBy("before").rangeBetween(0, unit - 1)
-    stretches = (lines.withColumn("u", F.xxhash64(F.collect_list("h").over(reach))).withColumn("enough", F.sum("words").over(reach) >= unit)
-                 .where("enough"))
-    return (stretches.withColumn("least", F.min(F.struct("u", "i")).over(reach))
-            .groupBy("row", "least.i", "least.u").agg(F.first("doc_id").alias("doc_id")))
+    # A run up that falls short without its last line is also the run down from its first line.
+    return (lines.select("row", "doc_id", "words", run(down).alias("down"), run(up).alias("up"))
+            .select("row", "doc_id", F.explode(F.array(F.when(F.col("down.words") >= min_words, F.col("down")),
+                                                       F.when(F.col("up.words") - F.col("words") >= min_words, F.col("up")))).alias("run"))
+            .where("run is not null").select("row", "doc_id", "run.u", "run.i", "run.end", "run.first", "run.last"))
 
 
 def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """(row, first, last): runs of lines, by position in the text, that came earlier elsewhere.
 
-    Earlier means in a document of smaller id, or higher up in the same one.
+    Earlier means in a document of smaller id, or higher up in the same one without
+    overlap.  Runs that overlap or follow each other are merged.
     """
-    lines = stored(_lines(documents), "lines")
-    prints = stored(_fingerprints(lines, max(1, min_words // 2)), "fingerprints")
-    place = F.struct("doc_id", "row", "i")
-    firsts = prints.groupBy("u").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("u", "first")
-    matches = (prints.join(firsts, "u").where(place != F.col("first"))
-               .select("row", "i", F.struct(F.col("first.row").alias("row"), (F.col("first.i") - F.col("i")).alias("shift")).alias("source")))
-    matches = stored(matches, "matches")
-    # Each line of such a document is compared along the nearest matches above and below it.
-    above = Window.partitionBy("row").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    below = Window.partitionBy("row").orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, 0)
-    tried = (lines.join(matches.select("row").distinct(), "row", "left_semi").join(matches, ["row", "i"], "left")
-             .withColumn("up", F.last("source", ignorenulls=True).over(above)).withColumn("down", F.last("source", ignorenulls=True).over(below))
-             .select("row", "i", "pos", "h", "words", F.explode(F.array_distinct(F.filter(F.array("up", "down"), lambda x: x.isNotNull()))).alias("source"))
-             .select("row", "i", "pos", "h", "words", F.col("source.row").alias("from_row"), F.col("source.shift").alias("shift"), (F.col("i") + F.col("source.shift")).alias("from_i")))
-    equal = tried.join(lines.select(F.col("row").alias("from_row"), F.col("i").alias("from_i"), "h"), ["from_row", "from_i", "h"], "left_semi")
-    run = Window.partitionBy("row", "from_row", "shift").orderBy("i")
-    return (equal.withColumn("run", F.col("i") - F.row_number().over(run)).groupBy("row", "from_row", "shift", "run")
-            .agg(F.sum("words").alias("words"), F.min("pos").alias("first"), F.max("pos").alias("last"))
-            .where(F.col("words") >= min_words).select("row", "first", "last"))
+    runs = stored(_runs(_lines(documents), min_words), "runs")
+    origins = runs.groupBy("u").agg(F.min(F.struct("doc_id", "row", "i")).alias("origin"), F.count("*").alias("copies")).where("copies > 1")
+    repeats = (runs.join(origins.select("u", "origin"), "u")
+               .where((F.col("origin.row") != F.col("row")) | (F.col("origin.i") + F.col("end") - F.col("i") < F.col("i"))))
+    order = Window.partitionBy("row").orderBy("i", "end")
+    covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (repeats.withColumn("starts", F.coalesce(F.col("i") > covered + 1, F.lit(True)).cast("int"))
+            .withColumn("part", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("row", "part").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("part"))
 
 
 def without_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``documents`` with later repeats of passages cut from ``text``, and ``removed_lines``.
 
     Passages are runs of whole, equal lines with ``min_words`` or more words; blank lines
-    between them don't matter and go with them.  The first copy of a passage always stays.
+    don't matter, and those between cut lines go with them.  The first copy of a passage always stays.
     Null and empty texts stay as they are; rows equal in id and text count once and are cut alike.
     """
     runs = repeated_runs(documents, min_words).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("_runs")).withColumnRenamed("row", "_row")

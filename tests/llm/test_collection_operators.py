@@ -65,6 +65,12 @@ def test_later_repeats_are_cut(documents):
     assert line_dedup.without_repeats(documents([])).count() == 0
 
 
+def test_repeats_are_cut_though_earlier_documents_hold_parts(documents):
+    a, b = (" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
+    got = line_dedup.without_repeats(documents([(1, a), (2, b), (3, f"{a}\n{b}"), (4, f"{a}\n{b}")])).collect()
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in got} == {1: (a, 0), 2: (b, 0), 3: (f"{a}\n{b}", 0), 4: ("", 2)}
+
+
 def test_shards_are_even_and_keep_copies_together(documents):
     rows = [(i, "same" if i % 3 == 0 else f"text {i // 2}") for i in range(500)] + [(None, None), (7, "text 3")]
     got = sharding.assign(documents(rows), shards=24).collect()
