@@ -71,6 +71,31 @@ def test_repeats_are_cut_though_earlier_documents_hold_parts(documents):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in got} == {1: (a, 0), 2: (b, 0), 3: (f"{a}\n{b}", 0), 4: ("", 2)}
 
 
+def _repeated_lines(rows, min_words):
+    """(doc_id, line) of every run that came earlier without overlap, by comparing all runs."""
+    seen, found = set(), set()
+    for i, text in rows:
+        lines = text.split("\n")
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if sum(len(x.split()) for x in lines[a:b]) >= min_words]
+        own = {}
+        for a, b in runs:
+            run = tuple(lines[a:b])
+            if run in seen or own.setdefault(run, b) <= a:
+                found |= {(i, j) for j in range(a, b)}
+        seen |= set(own)
+    return found
+
+
+def test_repeats_are_cut_at_full_length(documents):
+    rng = random.Random(3)
+    pool = [" ".join(f"{name}{i}" for i in range(n)) for name, n in zip("abcdefgh", (31, 3, 7, 12, 18, 25, 40, 55))]
+    rows = [(0, "\n".join([pool[0]] * 5))] + [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 9)))) for i in range(1, 60)]
+    cut = _repeated_lines(rows, 50)
+    want = {i: "\n".join(x for j, x in enumerate(text.split("\n")) if (i, j) not in cut) for i, text in rows}
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(documents(rows)).collect()}
+    assert want[0] == "\n".join([pool[0]] * 2) and got == want
+
+
 def test_shards_are_even_and_keep_copies_together(documents):
     rows = [(i, "same" if i % 3 == 0 else f"text {i // 2}") for i in range(500)] + [(None, None), (7, "text 3")]
     got = sharding.assign(documents(rows), shards=24).collect()
