@@ -135,20 +135,29 @@ def fit(documents: DataFrame, chars_per_language: int = 16_000, documents_per_la
 
     ``chars_per_language`` bounds the text behind each automaton; it comes from about
     ``documents_per_language`` documents, chosen by a hash of their id, in equal parts.
+    Another hash of the id chooses where in the text a part begins, and parts that the
+    sample has already give way to the next one of the document, so a common banner
+    counts once.
     """
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return ()
     rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents_per_language / n))])
+    begin = F.floor(hash_share(F.col("doc_id"), 11) * F.length("text")).cast("int")
+    turned = F.concat(F.substring("text", begin + 1, chars_per_language), F.lit(" "), F.substring("text", F.lit(1), F.least(begin, F.lit(chars_per_language))))
     rows = (known.where(hash_share(F.col("doc_id")) < rates[F.col("lang")])
-            .select("lang", "doc_id", F.substring("text", 1, chars_per_language).alias("text")).collect())
+            .select("lang", "doc_id", F.substring(turned, 1, chars_per_language).alias("text")).collect())
     samples = []
     for lang in sorted(counts):
         texts = sorted({" ".join(re.findall(r"[^\W\d_]+", r["text"].lower())) for r in rows if r["lang"] == lang} - {""})
-        share = chars_per_language // max(1, len(texts))
+        share = max(chars_per_language // max(1, len(texts)), 80)
+        sample = ""
+        for t in texts:
+            parts = (t[i:i + share] for i in range(0, len(t), share))
+            sample += next((f"{part} " for part in parts if part not in sample), "")
         if texts:
-            samples.append((lang, " ".join(t[:max(share, 80)] for t in texts)[:chars_per_language]))
+            samples.append((lang, sample[:chars_per_language].rstrip()))
     return tuple(samples)
 
 

@@ -57,6 +57,15 @@ def test_phrases_equal_greedy_parsing():
         assert model.phrases([model.encode(text)])[0, column] == count
 
 
+def test_language_sample_reaches_past_a_common_opening(spark):
+    letters = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    banner = " ".join(f"banner{letters(i)}" for i in range(300))
+    rows = [(i, f"{banner} " + f"own{letters(i)} " * 300, "en") for i in range(60)]
+    (lang, sample), = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    own = {w for w in sample.split() if w.startswith("own")}
+    assert lang == "en" and len(own) >= 15 and len(sample) <= 16_000
+
+
 def test_language_of_odd_texts(spark, documents):
     samples = (("en", "the cat and the dog sat on the mat with that hat"), ("fr", "le chat et le chien sont sur le tapis avec ce chapeau"))
     rows = [(1, "the dog sat"), (2, "LE CHIEN ET LE CHAT"), (3, None), (4, "12 !?"), (5, "")]
