@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raintrace.llm import bpe, decontaminate, html_text, language, line_dedup, near_duplicates, nearest_vectors, quality, sharding, toxicity
+from raintrace.llm import bpe, decontaminate, html_text, language, line_dedup, near_duplicates, nearest_vectors, quality, sharding, threshold_search, toxicity
 from raintrace.llm.common import held_out, table
 
 
@@ -72,3 +72,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = table(spark, base_dir, "documents")
     found = quality.with_quality(documents.select("doc_id", "text"), quality.fit(documents, table(spark, base_dir, "labels")))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def best_integer_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 best integer inner products for each vector whose id is divisible by 50."""
+    return threshold_search.search(table(spark, base_dir, "embeddings"), "vec_id % 50 = 0", k=5, scale=256)
