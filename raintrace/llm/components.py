@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from raintrace.llm.common import stored
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
+def connected(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); connected nodes share a component, named by one of them.
 
-    Each step merges every node into its smallest neighbour.  A node and its neighbour
-    stay linked through where both went, so the graph shrinks until no link is left.
+    In each round a node follows the neighbour that comes first, then that one's own
+    choice, and the graph is drawn together along these steps.  The order is that of a
+    hash, so a long chain of links shrinks to a part of its length in every round.
     """
-    both = lambda x: x.select(F.col("a").alias("node"), F.col("b").alias("near")).union(x.select("b", "a"))
     labels = None
+    order = F.xxhash64
+    links = links.where("a <> b").select("a", "b")
     while True:
-        parents = stored(both(links).groupBy("node").agg(F.min("near").alias("near"))
-                         .select("node", F.least("node", "near").alias("parent")), "parents")
-        step = parents.select(F.col("node").alias("component"), "parent")
+        both = links.union(links.select("b", "a")).toDF("node", "near")
+        steps = both.groupBy("node").agg(F.min_by("near", order("near")).alias("near"))
+        steps = stored(steps.select("node", F.when(order("near") < order("node"), F.col("near")).otherwise(F.col("node")).alias("next")), "steps")
+        parents = stored(steps.join(steps.toDF("next", "parent"), "next").select("node", "parent"), "parents")
         if labels is None:
             labels = parents.select("node", F.col("parent").alias("component"))
         else:
-            labels = stored(labels.join(step, "component", "left").select("node", F.coalesce("parent", "component").alias("component")), "components")
-        ends = (links.join(parents.select(F.col("node").alias("a"), F.col("parent").alias("pa")), "a")
-                .join(parents.select(F.col("node").alias("b"), F.col("parent").alias("pb")), "b"))
-        links = stored(ends.where("pa <> pb").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(), "links")
+            labels = stored(labels.join(parents.toDF("component", "parent"), "component", "left")
+                            .select("node", F.coalesce("parent", "component").alias("component")), "components")
+        links = stored(links.join(parents.toDF("a", "x"), "a").join(parents.toDF("b", "y"), "b").where("x <> y")
+                       .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
         if links.isEmpty():
             return labels

@@ -4,9 +4,9 @@ A document's set are its distinct shingles of words.  Its sketch are the smalles
 hashes of that set.  Documents that keep a common value meet in that value's list; the
 sketch of their union estimates how alike they are; the full sets decide.
 
-No list is expanded into all pairs.  Equal sets count as one.  Each list first compares
-its members with a few leaders, which joins groups of near copies at once; after that
-only members of different groups are compared.
+Equal sets count as one.  Each list first compares its members with a few leaders, and a
+set is checked in full against the most similar leader only, which joins groups of near
+copies at once.  After that only members of different groups are compared.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raintrace.llm.common import stored
-from raintrace.llm.components import smallest_reachable
+from raintrace.llm.components import connected
 
-SKETCH = 192
-FAMILIES = 4
+SKETCH = 64
+SHARP = 256  # values behind the bits that tell apart the members of different groups
+ALL_LED = 3  # members of a list that two leaders suffice for
+BUCKETS = 1 << 16  # that the counts of sketch values are kept for
 RISK = 1e-7  # that a pair at the limit shares less than ``least_shared``
 _POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64), dtype=np.uint64)
 
@@ -80,92 +82,178 @@ def indexed_values(size: int, similarity_pct: int) -> int:
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, sketch) per row; the digest stands for the full set."""
+    """(doc_id, n_shingles, digest, sketch, bits, sharp_bits) per row; the digest stands for the full set.
 
-    @F.pandas_udf("n_shingles long, digest long, sketch array<long>")
+    ``bits`` has those of 256 bits set that a sketch value falls on, ``sharp_bits`` those
+    of 1,024 that one of the ``SHARP`` smallest hashes falls on.
+    """
+
+    @F.pandas_udf("n_shingles long, digest long, sketch array<long>, bits array<long>, sharp_bits array<long>")
     def signature(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             own = shingles(text, words)
-            rows.append((len(own), set_digest(own), own[:SKETCH]))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "sketch"])
+            rows.append((len(own), set_digest(own), own[:SKETCH], bits_of(own[:SKETCH], 256), bits_of(own[:SHARP], 1024)))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "sketch", "bits", "sharp_bits"])
 
     return documents.select("doc_id", signature(F.col("text")).alias("s")).select("doc_id", "s.*")
 
 
+def bits_of(values: np.ndarray, size: int) -> np.ndarray:
+    return np.packbits(np.bincount(values % size, minlength=size) > 0).view(np.int64)
+
+
 def set_digest(own: np.ndarray) -> int:
     """A hash of the whole sorted set."""
     place = np.arange(1, len(own) + 1).astype(np.uint64)
     return int(np.add.reduce(_mixed(own.astype(np.uint64) + place * np.uint64(0x9E3779B97F4A7C15)), dtype=np.uint64) >> np.uint64(1))
 
 
-def _listed(sets: DataFrame, similarity_pct: int) -> DataFrame:
-    """(value, rep, n, place): each set under its rarest sketch values, as far as others have them.
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """``sets`` with ``own``: their sketch values, the rarest first.
 
-    ``place`` is the value's rank among the set's sketch values, the rarest being 0.
+    How common a value is says the count of its bucket, so that only a table of fixed
+    size is summed up.
     """
-    sizes = [0] + [indexed_values(n, similarity_pct) for n in range(1, SKETCH + 1)]
-    most = F.element_at(F.array(*map(F.lit, sizes)), F.least(F.col("n"), F.lit(SKETCH)).cast("int") + 1)
-    values = sets.select("rep", "n", F.explode("sketch").alias("value"))
-    common = values.groupBy("value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    # Values of one set only come first in the order of rarity, but join nothing.
-    shared = (values.join(common, "value").groupBy("rep", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("sets", "value"))).alias("own")))
-    left = most - (F.least(F.col("n"), F.lit(SKETCH)) - F.size("own"))
-    first = F.least(F.col("n"), F.lit(SKETCH)) - F.size("own")
-    return (shared.where(left > 0).select("rep", "n", first.alias("first"), F.posexplode(F.slice("own", F.lit(1), left.cast("int"))).alias("at", "v"))
-            .select("v.value", "rep", "n", (F.col("first") + F.col("at")).alias("place")))
+    counts = sets.select(F.explode("sketch").alias("value")).groupBy((F.col("value") % BUCKETS).cast("int").alias("bucket")).count()
+    common = np.zeros(BUCKETS, np.int64)
+    for row in counts.collect():
+        common[row["bucket"]] = row["count"]
+
+    @F.pandas_udf("array<long>")
+    def order(sketches: pd.Series) -> pd.Series:
+        return pd.Series([own[np.lexsort((own, common[own % BUCKETS]))] for own in sketches])
+
+    return sets.withColumn("own", order("sketch"))
+
+
+def _last_place(similarity_pct: int) -> Column:
+    """The last place among a set's values, by rarity, where the first one common with a similar set can stand."""
+    sizes = [indexed_values(n, similarity_pct) - 1 for n in range(1, SKETCH + 1)]
+    return F.element_at(F.array(*map(F.lit, sizes)), F.least(F.col("n"), F.lit(SKETCH)).cast("int"))
+
+
+def _listed(sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """(value, digest, n, place, bits): each set under its rarest sketch values, as far as others have them."""
+    rows = sets.select("digest", F.col("n_shingles").cast("int").alias("n"), "own").select(
+        "digest", "n", F.posexplode(F.slice("own", F.lit(1), _last_place(similarity_pct) + 1)).alias("place", "value"))
+    rows = stored(rows, "listed-values")
+    shared = rows.groupBy("value").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).where("x <> y").select("value")
+    lists = rows.join(shared, "value", "left_semi").groupBy("value", "digest").agg(F.first("n").alias("n"), F.first("place").alias("place"))
+    return lists.join(sets.groupBy("digest").agg(F.first("bits").alias("bits")), "digest")
+
+
+def _level(similarity_pct: int) -> Column:
+    """Sizes cut into levels so that similar sets lie in the same one or in neighbours."""
+    return F.floor(F.log("n") / F.lit(-np.log(similarity_pct / 100)) if similarity_pct < 100 else F.col("n"))
+
+
+def _members(lists: DataFrame, *more: Column) -> DataFrame:
+    """``lists`` with names for the other side of a join."""
+    return lists.select("value", *more, F.col("digest").alias("other"), F.col("n").alias("m"), F.col("place").alias("there"), F.col("bits").alias("theirs"))
 
 
 def _may_be_alike(similarity_pct: int) -> Column:
-    """Whether (rep, n, place) and (other, m, there) can be alike if this is their rarest common value.
+    """Whether a set and another can be alike if this is their rarest common value.
 
-    Sets known in full then share no more than what follows the value in either.
+    Sets known in full share no more than what follows the value in either.  And each bit
+    that only one of the two has set stands for a sketch value that they don't share.
     """
     n, m, rest = F.col("n"), F.col("m"), F.least(F.col("n") - F.col("place"), F.col("m") - F.col("there"))
     in_size = F.least(n, m) * 100 >= F.greatest(n, m) * similarity_pct
-    return in_size & ((F.greatest(n, m) > SKETCH) | (rest * (100 + similarity_pct) >= (n + m) * similarity_pct))
+    whole = F.greatest(n, m) < SKETCH
+    shared = F.ceil((n + m) * similarity_pct / (100 + similarity_pct))
+    apart = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("theirs")[i])) for i in range(4)), F.lit(0))
+    return in_size & (~whole | (rest >= shared)) & (apart <= _most_apart(SKETCH, similarity_pct))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, similarity_pct: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
+def _most_apart(values: int, similarity_pct: int) -> Column:
+    """How many of their ``values`` smallest hashes two similar sets can hold that the other doesn't."""
+    n, m = F.col("n"), F.col("m")
+    shared = F.when(F.greatest(n, m) < values, F.ceil((n + m) * similarity_pct / (100 + similarity_pct))).otherwise(least_shared(values, similarity_pct))
+    return F.least(n, F.lit(values)) + F.least(m, F.lit(values)) - 2 * shared
 
-    @F.pandas_udf("boolean")
-    def likely(left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(x: np.ndarray, y: np.ndarray) -> bool:
+
+def _with_leaders(lists: DataFrame, similarity_pct: int) -> DataFrame:
+    """(digest, other): members of each list with two leaders among the sets of about their size.
+
+    All lists prefer the same sets, so large groups have few leaders.  Lists of up to
+    three members are not parted by size, so all their pairs are here.
+    """
+    few = lists.groupBy("value").count().withColumn("few", F.col("count") <= ALL_LED).drop("count")
+    lists = lists.join(few, "value").withColumn("value", F.struct("value", F.when(F.col("few"), -1).otherwise(_level(similarity_pct)).alias("level"))).drop("few")
+    member = F.struct(F.xxhash64("digest"), "digest", "n", "place", "bits")
+    leaders = lists.groupBy("value").agg(F.min(member).alias("x"), F.max(member).alias("y")).where("x.digest <> y.digest")
+    leaders = _members(leaders.select("value", F.explode(F.array("x", "y")).alias("l")).select("value", "l.*"))
+    return (lists.join(leaders, "value").where(F.col("digest") != F.col("other")).where(_may_be_alike(similarity_pct)).select("digest", "other").distinct())
+
+
+def _across_groups(lists: DataFrame, sharp: DataFrame, groups: DataFrame, similarity_pct: int) -> DataFrame:
+    """(a, b): members of one list that are in different groups so far and may be alike.
+
+    Members of a list's largest group are compared with the others only, so a group of
+    near copies of any size is never compared within itself.  ``sharp`` has each set's
+    ``sharp_bits``, which leave few pairs that are not alike.
+    """
+    placed = lists.join(groups.toDF("digest", "component"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    homes = (placed.groupBy("value", "component").count().groupBy("value")
+             .agg(F.max_by("component", "count").alias("home"), F.count(F.lit(1)).alias("groups"), F.sum("count").alias("members"))
+             .where(F.col("groups") > 1).where(F.col("members") > ALL_LED))
+    placed = stored(placed.join(homes.select("value", "home"), "value").join(sharp, "digest").withColumn("level", _level(similarity_pct)), "mixed-lists")
+    others = _members(placed, "level", F.col("component").alias("c"), F.col("sharp_bits").alias("their_sharp_bits"))
+    strangers = placed.where("component <> home").withColumn("level", F.explode(F.expr("sequence(level - 1, level + 1)")))
+    # A function over arrays keeps the join's generated code small enough to be compiled.
+    apart = F.aggregate(F.zip_with("sharp_bits", "their_sharp_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    # These lists are small in bytes but take time: keep them on all partitions.
+    parts = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strangers, others = (side.repartition(parts, "value", "level") for side in (strangers, others))
+    return (strangers.join(others, ["value", "level"]).where("component <> c and (c = home or digest < other)").where(_may_be_alike(similarity_pct))
+            .where(apart <= _most_apart(SHARP, similarity_pct))
+            .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct())
+
+
+def _estimated(pairs: DataFrame, sketches: DataFrame, similarity_pct: int) -> DataFrame:
+    """(a, b, shared, sure): the pairs whose union's sketch allows enough similarity.
+
+    ``shared`` is the estimated similarity.  Sets that their sketches hold in full are sure.
+    """
+
+    @F.pandas_udf("double")
+    def estimate(left: pd.Series, right: pd.Series) -> pd.Series:
+        def test(x: np.ndarray, y: np.ndarray) -> float:
             both = np.sort(np.concatenate([x, y]))
             twice = np.flatnonzero(both[1:] == both[:-1])
             size = len(both) - len(twice)
             if len(x) < SKETCH and len(y) < SKETCH:
-                return len(twice) * 100 >= size * similarity_pct
+                return len(twice) / size if len(twice) * 100 >= size * similarity_pct else -1.0
             size = min(size, SKETCH)
-            shared = (twice - np.arange(len(twice)) < size).sum()  # among the smallest of the union
-            return bool(shared >= least_shared(size, similarity_pct))
-        return pd.Series([test(x, y) for x, y in zip(left, right)], dtype=bool)
+            shared = int((twice - np.arange(len(twice)) < size).sum())  # among the smallest of the union
+            return shared / size if shared >= least_shared(size, similarity_pct) else -1.0
+        return pd.Series([test(x, y) for x, y in zip(left, right)], dtype=float)
 
-    @F.pandas_udf("own array<long>, digest long")
-    def full(texts: pd.Series) -> pd.DataFrame:
-        found = [shingles(t, words) for t in texts]
-        return pd.DataFrame({"own": found, "digest": [set_digest(x) for x in found]})
+    side = lambda key: sketches.select(F.col("digest").alias(key), F.col("sketch").alias(f"sketch_{key}"))
+    found = pairs.join(side("a"), "a").join(side("b"), "b")
+    sure = (F.size("sketch_a") < SKETCH) & (F.size("sketch_b") < SKETCH)
+    return found.select("a", "b", estimate("sketch_a", "sketch_b").alias("shared"), sure.alias("sure")).where("shared >= 0")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity_pct: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough; ``sure`` ones need no look at ``texts`` (digest, text)."""
 
     @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(x: np.ndarray, y: np.ndarray) -> bool:
+    def alike(a: pd.Series, left: pd.Series, b: pd.Series, right: pd.Series) -> pd.Series:
+        own = lru_cache(maxsize=64)(lambda text: shingles(text, words))
+        found = []
+        for name, x, other, y in zip(a, left, b, right):
+            x, y = own(x), own(y)
             shared = len(np.intersect1d(x, y, assume_unique=True))
-            return shared * 100 >= (len(x) + len(y) - shared) * similarity_pct
-        return pd.Series([test(x, y) for x, y in zip(left, right)], dtype=bool)
-
-    sketch = lambda key: sets.select(F.col("rep").alias(key), F.col("sketch").alias(f"sketch_{key}"))
-    # Else the planner may compute all sets before it joins.
-    full = full.asNondeterministic()
-    pairs = stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(likely("sketch_a", "sketch_b")).select("a", "b"), "likely-pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("doc_id", full("text").alias("f")).select("doc_id", "f.*")
-    # Rows that repeat an id with another text are told apart by the set's digest.
-    own = stored(texts.join(sets.select(F.col("rep").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-                 .dropDuplicates(["doc_id"]), "full-sets")
-    side = lambda key: own.select(F.col("doc_id").alias(key), F.col("own").alias(f"own_{key}"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(alike("own_a", "own_b")).select("a", "b"), "confirmed-pairs")
+            # An id whose rows have several texts brings each of them; only the named sets count.
+            found.append(set_digest(x) == name and set_digest(y) == other and shared * 100 >= (len(x) + len(y) - shared) * similarity_pct)
+        return pd.Series(found, dtype=bool)
+
+    side = lambda key: texts.select(F.col("digest").alias(key), F.col("text").alias(f"text_{key}"))
+    checked = pairs.where("not sure").join(side("a"), "a").join(side("b"), "b").where(alike("a", "text_a", "b", "text_b"))
+    return pairs.where("sure").select("a", "b").union(checked.select("a", "b"))
 
 
 def group(documents: DataFrame, words: int = 5, similarity_pct: int = 80) -> DataFrame:
@@ -178,36 +266,33 @@ def group(documents: DataFrame, words: int = 5, similarity_pct: int = 80) -> Dat
     """
     marks = stored(signatures(documents, words), "signatures")
     usable = marks.where("n_shingles > 0 and doc_id is not null")
-    every_set = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "distinct-sets")
-    # An id whose rows have several texts stands for one of them.
-    several = every_set.groupBy("rep").agg(F.min("digest").alias("chosen"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    sets = every_set.join(several.select("rep", "chosen"), "rep", "left").where("chosen is null or digest = chosen").drop("chosen")
-    listed = stored(_listed(sets, similarity_pct), "lists")
-    # Leaders: in each list, among sets of about the same size, two chosen by hash.  Lists
-    # of one family agree on whom they prefer, so large groups have few leaders.
-    level = F.floor(F.log("n") / F.lit(-np.log(similarity_pct / 100)) if similarity_pct < 100 else F.col("n"))
-    preferred = F.xxhash64("rep", F.pmod("value", F.lit(FAMILIES)))
-    leaders = (listed.groupBy("value", level.alias("level"))
-               .agg(F.min(F.struct(preferred, "rep", "n", "place")).alias("x"), F.max(F.struct(preferred, "rep", "n", "place")).alias("y"))
-               .where("x.rep <> y.rep").select("value", "level", F.explode(F.array("x", "y")).alias("l")).select("value", "level", F.col("l.rep").alias("other"), F.col("l.n").alias("m"), F.col("l.place").alias("there")))
-    stars = (listed.withColumn("level", level).join(leaders, ["value", "level"]).where("rep <> other").where(_may_be_alike(similarity_pct))
-             .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct())
-    links = _confirmed(stars, sets, documents, words, similarity_pct)
-    same_id = usable.groupBy("doc_id").agg(F.count_distinct("digest").alias("texts")).where("texts > 1")
-    repeated = (usable.join(same_id, "doc_id", "left_semi").join(every_set.select("digest", "rep"), "digest")
-                .where("rep <> doc_id").select(F.col("rep").alias("a"), F.col("doc_id").alias("b")).distinct())
-    groups = smallest_reachable(links.union(repeated))
-    # What the leaders left apart: members of one list in different groups.
-    placed = listed.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    mixed = placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("value")
-    placed = stored(placed.join(mixed, "value", "left_semi"), "mixed-lists")
-    partner = placed.select("value", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("place").alias("there"), F.col("component").alias("c"))
-    rest = (placed.join(partner, "value").where("component < c").where(_may_be_alike(similarity_pct))
-            .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, sets, documents, words, similarity_pct)
-    groups = smallest_reachable(links.union(repeated).union(more))
-    final = stored(every_set.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-                   .select("digest", F.coalesce("component", "rep").alias("found")), "set-components")
+    lists = stored(_listed(_by_rarity(usable), similarity_pct), "lists")
+    names = usable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+
+    def only(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+
+    def estimated(pairs: DataFrame) -> DataFrame:
+        sketches = usable.join(only(pairs), "digest", "left_semi").groupBy("digest").agg(F.first("sketch").alias("sketch"))
+        return stored(_estimated(pairs, sketches, similarity_pct), "likely-pairs")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        needed = names.join(only(pairs.where("not sure")), "digest", "left_semi")
+        texts = stored(documents.select("doc_id", "text").join(needed, "doc_id"), "compared-texts")
+        return stored(_confirmed(pairs, texts, words, similarity_pct), "confirmed-pairs")
+
+    likely = estimated(_with_leaders(lists, similarity_pct).toDF("a", "b"))
+    first = likely.groupBy("a").agg(F.max(F.struct("shared", "b", "sure")).alias("best")).select("a", "best.b", "best.sure")
+    several = usable.groupBy("doc_id").agg(F.min("digest").alias("a"), F.max("digest").alias("z")).where("a <> z").select("doc_id", "a")
+    links = confirmed(first).union(usable.join(several, "doc_id").select("a", F.col("digest").alias("b")))
+    groups = connected(links)
+    of = lambda key: groups.select(F.col("node").alias(key), F.col("component").alias(f"group_{key}"))
+    apart = (likely.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
+             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    rest = _across_groups(lists, usable.groupBy("digest").agg(F.first("sharp_bits").alias("sharp_bits")), groups, similarity_pct).union(apart).distinct()
+    groups = connected(links.union(confirmed(estimated(rest))))
+    named = names.join(groups.toDF("digest", "component"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    final = stored(named.join(named.groupBy("component").agg(F.min("doc_id").alias("found")), "component").select("digest", "found"), "set-components")
     return (marks.select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
             .join(final, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))

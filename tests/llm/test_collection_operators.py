@@ -7,7 +7,8 @@ from collections import Counter
 
 import numpy as np
 
-from raintrace.llm import line_dedup, near_duplicates, nearest_vectors, sharding
+from raintrace.llm import components, line_dedup, near_duplicates, nearest_vectors, sharding
+from raintrace.llm.common import stored
 
 
 def _texts(seed: int = 1):
@@ -131,3 +132,22 @@ def test_nearest_vectors_of_few_rows(spark):
     assert nearest_vectors.search(spark.createDataFrame([], schema), "true").count() == 0
     got = nearest_vectors.search(spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.5, 1.0])], schema), "vec_id = 1").collect()
     assert [(r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [(2, 1.0), (3, 0.5)]
+
+
+def test_unlike_documents_with_common_words(documents):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=rng.choice([3, 8, 14, 60])))) for i in range(150)]
+    rows += [(200 + i, rows[i % 50][1] + " z" * (i % 3)) for i in range(60)]
+    _, want = _components(rows, 2)
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.group(documents(rows), words=2).collect()} == want
+
+
+def test_a_long_chain_of_links_takes_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, purpose: written.append(purpose) or stored(df, purpose))
+    links = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(2000, 2001), (2001, 2000), (3000, 3000)], "a long, b long")
+    groups = {}
+    for r in components.connected(links).collect():
+        groups.setdefault(r["component"], set()).add(r["node"])
+    assert sorted(map(sorted, groups.values())) == [list(range(1001)), [2000, 2001]]
+    assert written.count("parents") <= 10
