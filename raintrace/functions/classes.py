@@ -66,8 +66,8 @@ def class_label(cls: Column, n: Column) -> Column:
 
 
 def thousands_text(n: Column) -> Column:
-    """Integer with ',' between groups of three digits."""
-    return F.format_number(n.cast("bigint"), 0)
+    """Integer with ',' between groups of three digits, or an em dash when missing."""
+    return F.coalesce(F.format_number(n.cast("bigint"), 0), F.lit("—"))
 
 
 def day_text(ts: Column) -> Column:

@@ -48,7 +48,7 @@ def read_delivered_files(spark: SparkSession, paths: str | Sequence[str], column
                          required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """``source_file``, ``line_no`` (data lines from 1) and ``columns`` as text.
 
-    A header cell names a column by its id or its title in ``titles``.  A file without
+    A header cell names a column by its id or its title in ``titles``, in any case.  A file without
     one of the ``required`` columns fails the job; other columns it does not carry are
     null, and extra columns are ignored.
     """
@@ -76,10 +76,10 @@ def read_delivered_files(spark: SparkSession, paths: str | Sequence[str], column
     data = numbered.where(F.col("__line") > 0).join(headers, "source_file")
     named = []
     for name in columns:
-        names = [name, *(title for title, column in titles.items() if column == name)]
+        names = [n.lower() for n in (name, *(title for title, column in titles.items() if column == name))]
         expr = None
         for i in range(width):
-            cond = F.regexp_replace(F.trim(f"h{i}"), "^\ufeff", "").isin(*names)
+            cond = F.lower(F.trim(F.regexp_replace(f"h{i}", "^\ufeff", ""))).isin(*names)
             expr = F.when(cond, F.col(f"c{i}")) if expr is None else expr.when(cond, F.col(f"c{i}"))
         if name in required:
             expr = expr.otherwise(F.raise_error(F.concat(F.lit(f"column {name} is missing in "), "source_file")).cast("string"))
@@ -94,16 +94,11 @@ WEATHER_REQUIRED = ["lambx", "lamby", "date", "prenei", "preliq"]
 
 
 def _read_titled(spark: SparkSession, path: str, sep: str, schema: str, required: Sequence[str]) -> DataFrame:
-    """Columns of ``schema`` matched to the header by name in any case; cells that do not
-    fit their type, and optional columns that the file lacks, are null."""
-    cells = (spark.read.option("sep", sep).option("header", True).option("nullValue", NO_NULL_TEXT).option("emptyValue", "")
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    held = {c.strip("\ufeff ").lower(): c for c in cells.columns}
-    missing = [c for c in required if c not in held]
-    if missing:
-        raise ValueError(f"columns {missing} are missing in {path}")
-    return cells.select(*[(cells[f"`{held[f.name]}`"] if f.name in held else F.lit(None)).try_cast(f.dataType).alias(f.name)
-                          for f in T.StructType.fromDDL(schema)])
+    """Columns of ``schema`` matched to each file's own header by name; cells that do not
+    fit their type, and optional columns that a file lacks, are null."""
+    fields = T.StructType.fromDDL(schema)
+    cells = read_delivered_files(spark, path, columns=fields.names, sep=sep, titles={}, required=required)
+    return cells.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read_gazetteer_file(spark: SparkSession, path: str) -> DataFrame:

@@ -140,8 +140,8 @@ def test_rain_classes_and_histogram_bins(spark):
 def test_display_texts(spark):
     row = spark.createDataFrame([(171545, dt.datetime(2024, 1, 5))], "n long, d timestamp_ntz").select(
         classes.thousands_text(F.col("n")).alias("n"), classes.day_text(F.col("d")).alias("d"),
-        classes.day_text(F.lit(None).cast("timestamp_ntz")).alias("none")).first()
-    assert (row["n"], row["d"], row["none"]) == ("171,545", "Jan 05, 2024", "—")
+        classes.day_text(F.lit(None).cast("timestamp_ntz")).alias("none"), classes.thousands_text(F.lit(None)).alias("no_number")).first()
+    assert (row["n"], row["d"], row["none"], row["no_number"]) == ("171,545", "Jan 05, 2024", "—", "—")
 
 
 def test_lenient_numbers(spark):

@@ -146,3 +146,14 @@ def test_consolidation_excludes_its_own_output(spark, scratch):
     media = {r["medium"] for r in spark.table(f"{db}.radiation_all").collect()}
     assert media == {"water", "soil"}
     assert landing.consolidate_tables(spark, db, "nothing_", "nothing_all").count() == 0
+
+
+def test_weather_files_with_columns_in_different_orders(spark, tmp_path):
+    import gzip
+
+    (tmp_path / "a.csv").write_text("LAMBX;LAMBY;DATE;PRENEI;PRELIQ;T_Q;FF_Q\n600;24010;20200101;0.0;1.5;3;4\n")
+    with gzip.open(tmp_path / "b.csv.gz", "wt") as f:
+        f.write("\ufeffdate;preliq;prenei;lamby;lambx;more\n20200102;2.5;0.5;24011;601;x\n20200103;bad;;24012;602;y\n")
+    rows = read_weather_files(spark, str(tmp_path)).orderBy("date").collect()
+    assert [tuple(r) for r in rows] == [(600, 24010, "20200101", 0.0, 1.5, 3.0, 4.0), (601, 24011, "20200102", 0.5, 2.5, None, None),
+                                        (602, 24012, "20200103", None, None, None, None)]
