@@ -15,10 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raintrace.llm.common import stored
+from raintrace.llm.common import hash_share, stored
 
 RING = 1 << 32
-ROWS_TOGETHER = 50_000  # rows of an arc that one task numbers
+ROWS_TOGETHER = 50_000  # rows of an arc, or copies of a text, that one task numbers
 
 
 def ring_places(shards: int, virtual_nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +77,18 @@ def assign(documents: DataFrame, shards: int = 24, virtual_nodes: int = 64) -> D
     counts = np.array([found.get(a, 0) for a in range(len(places))], np.int64)
     spark = documents.sparkSession
     plan = spark.createDataFrame(fill(counts, owners, shards) or [(-1, 0, 0, 0, 0)], "arc int, begin long, end long, shard int, slot_from long")
-    splits = spark.createDataFrame([(int(a), int(-(-counts[a] // ROWS_TOGETHER))) for a in np.flatnonzero(counts)] or [(-1, 1)], "arc int, parts int")
-    # A large arc is numbered in parts; each part's rank begins where the last one ends.
-    rows = (rows.join(F.broadcast(splits), "arc")
-            .withColumn("part", F.pmod(F.xxhash64("doc_id", "position"), F.col("parts"))))
-    before = Window.partitionBy("arc").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begins = (rows.groupBy("arc", "part").count()
-              .select("arc", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("rank_from")))
-    within = Window.partitionBy("arc", "part").orderBy("position", "doc_id", "text_crc32", "size")
-    ranked = (rows.withColumn("rank", F.row_number().over(within) - 1).join(begins, ["arc", "part"])
-              .withColumn("rank", F.col("rank") + F.col("rank_from")))
+    # Rows are ranked by position, and copies of a text by a hash of their id.  Both orders are
+    # cut evenly into parts of a bounded size, which don't change anyone's rank.
+    parts = max(1, -(-int(counts.sum()) // ROWS_TOGETHER))
+    rows = rows.withColumn("share", hash_share(F.col("doc_id"))).withColumn("sub", F.floor(F.col("share") * parts))
+    texts = rows.groupBy("arc", "position", "sub").count().withColumn("piece", F.floor(F.col("position") * parts / RING))
+    before = lambda *part: Window.partitionBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (texts.groupBy("arc", "piece").agg(F.sum("count").alias("rows"))
+              .select("arc", "piece", F.coalesce(F.sum("rows").over(before("arc").orderBy("piece")), F.lit(0)).alias("piece_from")))
+    texts = (texts.withColumn("text_from", F.coalesce(F.sum("count").over(before("arc", "piece").orderBy("position", "sub")), F.lit(0)))
+             .join(pieces, ["arc", "piece"]).select("arc", "position", "sub", (F.col("piece_from") + F.col("text_from")).alias("rank_from")))
+    copies = Window.partitionBy("arc", "position", "sub").orderBy("share", "doc_id", "text_crc32", "size")
+    ranked = (rows.withColumn("copy", F.row_number().over(copies) - 1).join(texts, ["arc", "position", "sub"])
+              .withColumn("rank", F.col("rank_from") + F.col("copy")))
     return (ranked.join(F.broadcast(plan), "arc").where("rank >= begin and rank < end")
             .select("doc_id", "size", "text_crc32", "shard", (F.col("slot_from") + F.col("rank") - F.col("begin")).alias("slot")))

@@ -151,3 +151,10 @@ def test_a_long_chain_of_links_takes_few_rounds(spark, monkeypatch):
         groups.setdefault(r["component"], set()).add(r["node"])
     assert sorted(map(sorted, groups.values())) == [list(range(1001)), [2000, 2001]]
     assert written.count("parents") <= 10
+
+
+def test_shards_do_not_depend_on_the_size_of_parts(documents, monkeypatch):
+    rows = documents([(i, f"text {i % 90 if i % 3 else 0}") for i in range(600)] + [(None, None), (601, None)])
+    whole = sorted(map(str, sharding.assign(rows, shards=7).collect()))
+    monkeypatch.setattr(sharding, "ROWS_TOGETHER", 9)
+    assert sorted(map(str, sharding.assign(rows, shards=7).collect())) == whole
