@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raintrace.llm.common import stored
+from raintrace.llm.common import free_shuffles, stored
 from raintrace.llm.components import connected
 
 SKETCH = 64
@@ -137,7 +137,6 @@ def _listed(sets: DataFrame, similarity_pct: int) -> DataFrame:
     """(value, digest, n, place, bits): each set under its rarest sketch values, as far as others have them."""
     rows = sets.select("digest", F.col("n_shingles").cast("int").alias("n"), "own").select(
         "digest", "n", F.posexplode(F.slice("own", F.lit(1), _last_place(similarity_pct) + 1)).alias("place", "value"))
-    rows = stored(rows, "listed-values")
     shared = rows.groupBy("value").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).where("x <> y").select("value")
     lists = rows.join(shared, "value", "left_semi").groupBy("value", "digest").agg(F.first("n").alias("n"), F.first("place").alias("place"))
     return lists.join(sets.groupBy("digest").agg(F.first("bits").alias("bits")), "digest")
@@ -199,9 +198,12 @@ def _across_groups(lists: DataFrame, sharp: DataFrame, groups: DataFrame, simila
     homes = (placed.groupBy("value", "component").count().groupBy("value")
              .agg(F.max_by("component", "count").alias("home"), F.count(F.lit(1)).alias("groups"), F.sum("count").alias("members"))
              .where(F.col("groups") > 1).where(F.col("members") > ALL_LED))
-    placed = stored(placed.join(homes.select("value", "home"), "value").join(sharp, "digest").withColumn("level", _level(similarity_pct)), "mixed-lists")
+    # Sizes are cut into wide levels; most strangers have all sizes that count in one of them.
+    step = max(-np.log(similarity_pct / 100), 0.1)
+    level = lambda shift: F.floor((F.log("n") + F.lit(shift * (step + 1e-9))) / F.lit(4 * step))
+    placed = stored(placed.join(homes.select("value", "home"), "value").join(sharp, "digest").withColumn("level", level(0)), "mixed-lists")
     others = _members(placed, "level", F.col("component").alias("c"), F.col("sharp_bits").alias("their_sharp_bits"))
-    strangers = placed.where("component <> home").withColumn("level", F.explode(F.expr("sequence(level - 1, level + 1)")))
+    strangers = placed.where("component <> home").withColumn("level", F.explode(F.sequence(level(-1), level(1))))
     # A function over arrays keeps the join's generated code small enough to be compiled.
     apart = F.aggregate(F.zip_with("sharp_bits", "their_sharp_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
     # These lists are small in bytes but take time: keep them on all partitions.
@@ -281,10 +283,12 @@ def group(documents: DataFrame, words: int = 5, similarity_pct: int = 80) -> Dat
         texts = stored(documents.select("doc_id", "text").join(needed, "doc_id"), "compared-texts")
         return stored(_confirmed(pairs, texts, words, similarity_pct), "confirmed-pairs")
 
+    free_shuffles(documents.sparkSession)
     likely = estimated(_with_leaders(lists, similarity_pct).toDF("a", "b"))
     first = likely.groupBy("a").agg(F.max(F.struct("shared", "b", "sure")).alias("best")).select("a", "best.b", "best.sure")
     several = usable.groupBy("doc_id").agg(F.min("digest").alias("a"), F.max("digest").alias("z")).where("a <> z").select("doc_id", "a")
     links = confirmed(first).union(usable.join(several, "doc_id").select("a", F.col("digest").alias("b")))
+    free_shuffles(documents.sparkSession)
     groups = connected(links)
     of = lambda key: groups.select(F.col("node").alias(key), F.col("component").alias(f"group_{key}"))
     apart = (likely.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
