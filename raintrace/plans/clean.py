@@ -154,8 +154,7 @@ def clean_weather_rows(weather: DataFrame, keep_grid: bool = False) -> DataFrame
     """Typed weather rows: ``day`` at midnight, snow, rain, WGS84 position.
 
     Grid points repeat every day, so only distinct points are converted and
-    joined back.  The point table is bounded by the grid, not by the days; it
-    is broadcast after its size is counted, else joined by a shuffle.
+    joined back.  The point table is bounded by the grid, not by the days.
     """
     kept = weather_required(weather).withColumn("day", parse.compact_day(F.col("date")).cast("timestamp_ntz"))
     kept = kept.where(F.col("day").isNotNull()).withColumn("prenei", parse.nan_to_null(F.col("prenei")))
