@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raintrace.llm.common import free_shuffles, stored
+from raintrace.llm.common import free_shuffles, rows_per_batch, stored
 from raintrace.llm.components import connected
 
 SKETCH = 64
@@ -281,7 +281,8 @@ def group(documents: DataFrame, words: int = 5, similarity_pct: int = 80) -> Dat
     def confirmed(pairs: DataFrame) -> DataFrame:
         needed = names.join(only(pairs.where("not sure")), "digest", "left_semi")
         texts = stored(documents.select("doc_id", "text").join(needed, "doc_id"), "compared-texts")
-        return stored(_confirmed(pairs, texts, words, similarity_pct), "confirmed-pairs")
+        with rows_per_batch(documents.sparkSession, 1000):  # each row holds two whole texts
+            return stored(_confirmed(pairs, texts, words, similarity_pct), "confirmed-pairs")
 
     free_shuffles(documents.sparkSession)
     likely = estimated(_with_leaders(lists, similarity_pct).toDF("a", "b"))
