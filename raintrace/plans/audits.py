@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from raintrace.functions import parse, text
 from raintrace.functions.geo import with_wgs84_from_lambert2e
-from raintrace.operators.dedup import join_null_safe
+from raintrace.operators.dedup import first_per_key, join_null_safe
+from raintrace.operators.dependencies import determining_sets
 from raintrace.operators.quantiles import exact_percentiles, fence_bounds
 from raintrace.plans import clean
 from raintrace.sources.tables import read_table
@@ -46,6 +47,25 @@ def duplicate_conflict_report(spark: SparkSession, base_dir: str) -> DataFrame:
                       ((F.col("results") > 1) | (F.col("units") > 1)).alias("conflict"))
 
 
+def key_dependencies(samples: DataFrame, most_removed: float = 0.01) -> DataFrame:
+    """Smallest sets of raw columns that determine a sample's result, unit, species or nature.
+
+    ``samples`` has the raw columns and the place of each row in its file; rows delivered
+    twice count once.  ``within_key`` says whether the de-duplication key holds the whole set.
+    """
+    columns = [*KEY, "unite", "espece", "nature"]
+    rows = first_per_key(samples.select(*clean.DELIVERY_ORDER, *columns, "resultat"), clean.DELIVERY_ORDER, [*columns, "resultat"])
+    found = determining_sets(rows, ["resultat", "unite", "espece", "nature"], columns, most_removed)
+    return samples.sparkSession.createDataFrame(
+        [(target, ",".join(names), error, set(names) <= set(KEY)) for target, names, error in found],
+        "target string, determinants string, error double, within_key boolean")
+
+
+def sample_key_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the de-duplication key is the right one: which columns determine what a sample says."""
+    return key_dependencies(_required(spark, base_dir))
+
+
 def result_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How raw result texts parse, per medium token and radionuclide."""
     raw = read_table(spark, base_dir, "rad_samples")
