@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import SparkFiles
@@ -86,7 +87,7 @@ def encode_column(spark: SparkSession, rank_path: str, text: Column) -> Column:
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         bpe = _shipped(name)
-        return texts.map(lambda t: bpe.encode(t or ""))
+        return texts.map(lambda t: np.array(bpe.encode(t or ""), np.int32))  # a list takes ten times the memory
 
     return encode(text)
 
