@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from raintrace.llm.common import hash_share, stored
 
 COLUMNS = 16  # per block of the scan
-CERTAINTY = 4.0  # standard deviations a candidate must fall short by
+CERTAINTY = 4.0  # standard deviations a candidate must lie too far away by
 ROWS_TOGETHER = 4096  # candidates, or queries, of a list in one task
 
 
@@ -85,22 +85,24 @@ def scan(queries: np.ndarray, limits: np.ndarray, candidates: np.ndarray, rotati
     """Pairs (query, candidate) that pass every partial test."""
     q, x = queries @ rotation, candidates @ rotation
     width = q.shape[1]
-    rest_q = np.cumsum((q ** 2)[:, ::-1], 1)[:, ::-1]
-    rest_x = np.cumsum((x ** 2)[:, ::-1], 1)[:, ::-1]
+    head_q, head_x = np.cumsum(q ** 2, 1), np.cumsum(x ** 2, 1)
     rows, columns = np.divmod(np.arange(len(q) * len(x)), len(x)) if len(q) * len(x) else (np.empty(0, int),) * 2
-    partial: np.ndarray | None = None
+    partial = np.zeros(len(rows))
     for start in range(0, width, COLUMNS):
         end = min(start + COLUMNS, width)
-        if partial is None:
-            partial = (q[:, start:end] @ x[:, start:end].T).ravel()
+        if len(rows) * 8 > len(q) * len(x):  # one product of matrices is faster than many of rows
+            partial = partial + (q[:, start:end] @ x[:, start:end].T)[rows, columns]
         else:
             partial = partial + np.einsum("ij,ij->i", q[rows, start:end], x[columns, start:end])
         if end < width:
-            # After a random rotation the remaining columns' cosine has this deviation.
-            hope = CERTAINTY * np.sqrt(rest_q[rows, end] * rest_x[columns, end] / (width - end))
+            # The largest inner product allows this squared distance at most.  After a random
+            # rotation the first columns' share of it has this mean and deviation for any pair.
+            share = end / width
+            share += CERTAINTY * np.sqrt(2 * share * (1 - share) / (width + 2))
+            farthest = head_q[rows, -1] + head_x[columns, -1] - 2 * limits[rows]
+            keep = head_q[rows, end - 1] + head_x[columns, end - 1] - 2 * partial <= share * farthest + 1e-9 * (1 + np.abs(farthest))
         else:
-            hope = 1e-9 * (1 + np.abs(partial))
-        keep = partial + hope >= limits[rows]
+            keep = partial + 1e-9 * (1 + np.abs(partial)) >= limits[rows]
         rows, columns, partial = rows[keep], columns[keep], partial[keep]
     return rows, columns
 

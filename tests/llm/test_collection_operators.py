@@ -158,3 +158,18 @@ def test_shards_do_not_depend_on_the_size_of_parts(documents, monkeypatch):
     whole = sorted(map(str, sharding.assign(rows, shards=7).collect()))
     monkeypatch.setattr(sharding, "ROWS_TOGETHER", 9)
     assert sorted(map(str, sharding.assign(rows, shards=7).collect())) == whole
+
+
+def test_scan_keeps_the_nearest_among_similar_vectors():
+    """All vectors point the same way but for some noise, so inner products are high throughout."""
+    import numpy as np
+    from raintrace.llm.nearest_vectors import scan
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=64) + 0.5 * rng.normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    scores = x[:50] @ x.T
+    limits = np.sort(scores, 1)[:, -21]
+    rows, columns = scan(x[:50], limits, x, np.linalg.qr(rng.normal(size=(64, 64)))[0])
+    wanted = set(zip(*np.nonzero(scores >= limits[:, None])))
+    assert len(wanted & set(zip(rows, columns))) >= 0.99 * len(wanted)
