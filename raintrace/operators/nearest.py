@@ -3,15 +3,19 @@ one, the k nearest, and inverse-distance weighting -- optionally only between
 rows sharing equality keys such as the day.
 
 Spark has no spatial index, so candidate pairs come from an equi-join on grid
-cells.  Latitude is cut into bands at least as tall as the bound; each band is
-cut into a whole number of longitude cells, at least as wide as any bounded
-circle that can reach the band (wider near the poles, one cell at the pole).
+cells.  Latitude is cut into bands twice as tall as the bound; each band is
+cut into a whole number of longitude cells, at least as wide as half a circle
+of that height (wider near the poles, one cell at the pole).
 A right-side point lives in its own cell; a left-side point is expanded to the
-cells of the three bands around it that its circle can touch, computed from
-its exact longitude half-width ``asin(sin(rho) / cos(lat))``.  The join is then
-a hash join on ``(keys..., band, cell)`` followed by the exact haversine test,
-with no nested-loop or Cartesian node and work proportional to true
-neighbours rather than to the product of the two sides.
+cells that its circle can touch, about four, computed from its exact longitude
+half-width ``asin(sin(rho) / cos(lat))``.  The join is then a hash join on
+``(keys..., band, cell)`` followed by the exact haversine test, with no
+nested-loop or Cartesian node and work proportional to true neighbours rather
+than to the product of the two sides.
+
+The nearest row is first sought in a small circle that holds a few rows where
+they lie densely, and further out only for the points that found none there.
+So the work per point does not grow with the density of the right side.
 """
 
 from __future__ import annotations
@@ -23,8 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raintrace.functions.geo import EARTH_RADIUS_M, haversine_m
+from raintrace.session import run_folder
 
 _BAND, _CELL = "__band", "__cell"
+CELL_BOUNDS = 2  # height of a band in bounds
+FEW = 4  # right rows that the first circle around a point should hold
+WIDER = 3  # times the last bound, for the points that found nothing within it
 
 
 class Grid:
@@ -67,14 +75,15 @@ def _right_cells(right: DataFrame, grid: Grid, lat: str, lon: str) -> DataFrame:
     return out.withColumn(_CELL, grid.cell(F.col(lon), F.col(_BAND)))
 
 
-def _left_cells(left: DataFrame, grid: Grid, lat: str, lon: str) -> DataFrame:
-    own = grid.band(F.col(lat))
-    out = left.withColumn(_BAND, F.explode(F.array(own - 1, own, own + 1)))
-    out = out.where((F.col(_BAND) >= 0) & (F.col(_BAND) < grid.n_bands))
+def _left_cells(left: DataFrame, grid: Grid, circle: Grid, lat: str, lon: str) -> DataFrame:
+    """``left`` once per cell of ``grid`` that a circle of the bound of ``circle`` can touch."""
+    reach = F.lit(circle.rho_deg * (1 + 1e-9) + 1e-9)
+    lowest = F.greatest(F.lit(0), grid.band(F.col(lat) - reach))
+    out = left.withColumn(_BAND, F.explode(F.sequence(lowest, F.greatest(lowest, grid.band(F.col(lat) + reach)))))
     out = out.withColumn("__n", grid.cells_in_band(F.col(_BAND)))
     n = F.col("__n")
     width = F.lit(360.0) / n
-    half = grid.half_width_deg(F.col(lat))
+    half = circle.half_width_deg(F.col(lat))
     lo = F.floor((F.col(lon) + F.lit(180.0) - half) / width).cast("int")
     hi = F.floor((F.col(lon) + F.lit(180.0) + half) / width).cast("int")
     whole = hi - lo + 1 >= n
@@ -92,9 +101,9 @@ def pairs_within(left: DataFrame, right: DataFrame, bound_m: float, *,
     Output: all left columns, all right columns (names must not clash) and
     ``distance_col``.  Rows with a null coordinate pair with nothing.
     """
-    grid = Grid(bound_m)
+    grid = Grid(CELL_BOUNDS * bound_m)
     lhs = _left_cells(left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull()),
-                      grid, left_lat, left_lon)
+                      grid, Grid(bound_m), left_lat, left_lon)
     rhs = _right_cells(right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()),
                        grid, right_lat, right_lon)
     rhs = rhs.withColumnsRenamed({_BAND: "__rband", _CELL: "__rcell"})
@@ -111,6 +120,20 @@ def pairs_within(left: DataFrame, right: DataFrame, bound_m: float, *,
             .drop(_BAND, _CELL, "__rband", "__rcell"))
 
 
+def first_bound(right: DataFrame, bound_m: float, lat: str, lon: str, keys: Sequence[str] = ()) -> float:
+    """The bound of a circle that holds about ``FEW`` rows where ``right`` is as dense as around its typical row."""
+    cells = _right_cells(right.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()), Grid(bound_m), lat, lon)
+    n = F.col("count").cast("double")
+    shared = cells.groupBy(*keys, _BAND, _CELL).count().agg(F.sum(n * n) / F.sum(n)).first()[0] or 1.0
+    return bound_m * min(1.0, math.sqrt(FEW / (math.pi * shared)))
+
+
+def _written(df: DataFrame) -> DataFrame:
+    path = run_folder(df.sparkSession, "nearest")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def nearest_within(left: DataFrame, right: DataFrame, bound_m: float, *, left_id: Sequence[str],
                    left_lat: str, left_lon: str, right_lat: str, right_lon: str,
                    tie_break: Sequence[Column | str], payload: Sequence[str],
@@ -121,16 +144,31 @@ def nearest_within(left: DataFrame, right: DataFrame, bound_m: float, *, left_id
     Output: ``left_id`` columns, ``distance_col`` and the ``payload`` right columns.
     Left rows without a right row in range are absent.  The reduction is a
     grouped ``min`` over a struct, combined map-side before its shuffle.
+
+    Where right rows lie densely, what is found within a smaller bound is written
+    and only the other left rows are searched further.
     """
-    pairs = pairs_within(left, right, bound_m, left_lat=left_lat, left_lon=left_lon,
-                         right_lat=right_lat, right_lon=right_lon, keys=keys, distance_col=distance_col)
     ties = [F.col(c) if isinstance(c, str) else c for c in tie_break]
     best = F.min(F.struct(F.col(distance_col).alias("d"),
                           *[t.alias(f"t{i}") for i, t in enumerate(ties)],
                           *[F.col(p).alias(f"p_{p}") for p in payload])).alias("__best")
-    reduced = pairs.groupBy(*left_id).agg(best)
-    return reduced.select(*left_id, F.col("__best.d").alias(distance_col),
-                          *[F.col(f"__best.p_{p}").alias(p) for p in payload])
+
+    def nearest(rows: DataFrame, within_m: float) -> DataFrame:
+        pairs = pairs_within(rows, right, within_m, left_lat=left_lat, left_lon=left_lon,
+                             right_lat=right_lat, right_lon=right_lon, keys=keys, distance_col=distance_col)
+        return pairs.groupBy(*left_id).agg(best).select(
+            *left_id, F.col("__best.d").alias(distance_col), *[F.col(f"__best.p_{p}").alias(p) for p in payload])
+
+    near, rest, found = first_bound(right, bound_m, right_lat, right_lon, [rk for _, rk in keys]), left, []
+    while near * 2 <= bound_m:
+        found.append(_written(nearest(rest, near)))
+        done = found[-1].select(*[F.col(c).alias(f"__{c}") for c in left_id])
+        rest = _written(rest.join(done, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in left_id], "left_anti"))
+        near *= WIDER
+    out = nearest(rest, bound_m)
+    for part in found:
+        out = out.unionByName(part)
+    return out
 
 
 def rank_within(pairs: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int,

@@ -289,7 +289,7 @@ def linked_grid_stage(spark: SparkSession, base_dir: str, bound_m: float = LINK_
 def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
               bound_m: float = LINK_BOUND_M) -> dict[str, StageReport]:
     """The clean run end to end: writes ``out_dir/linked`` (Parquet partitioned by
-    year of the sampling start) and ``out_dir/linked_csv`` (``;`` CSV with
+    year of the sampling start) and ``out_dir/linked_csv`` (gzipped ``;`` CSV with
     header), replacing earlier output in full, and returns the stage reports."""
     clean = clean_radiation_stage(spark, base_dir)
     gazetteer = clean_gazetteer_stage(spark, base_dir)
@@ -298,7 +298,7 @@ def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
     (linked.withColumn("year", F.year("date_start_sampling_radioactivity"))
      .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/linked"))
     written = spark.read.schema(f"{LINKED_SCHEMA}, year int").parquet(f"{out_dir}/linked").drop("year")
-    (written.write.mode("overwrite").option("sep", ";").option("header", True)
+    (written.write.mode("overwrite").option("sep", ";").option("header", True).option("compression", "gzip")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{out_dir}/linked_csv"))
     geo_counts = geolocation_counts(clean, gazetteer).first()
     reports = {

@@ -273,3 +273,28 @@ def test_guarded_load_gives_typed_empty_rows(spark, scratch):
 
     empty = load_linked_table(spark, f"{scratch}/nothing-here")
     assert empty.columns == LINKED_COLUMNS and empty.count() == 0
+
+
+def test_nearest_in_dense_surroundings_compares_few_pairs(spark, monkeypatch):
+    """3,000 right rows lie within the bound of every left one; three left ones lie apart from them."""
+    rng = random.Random(5)
+    right = [(i, rng.uniform(46.0, 46.4), rng.uniform(2.0, 2.4)) for i in range(3000)]
+    left = [(i, rng.uniform(46.0, 46.4), rng.uniform(2.0, 2.4)) for i in range(300)] + [(300, 46.7, 2.2), (301, 45.8, 1.9), (302, 50.0, 2.0)]
+    counts = []
+
+    def counted(*args, **kwargs):
+        pairs = pairs_within(*args, **kwargs)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("raintrace.operators.nearest.pairs_within", counted)
+    got = nearest_within(spark.createDataFrame(left, "id int, lat double, lon double"),
+                         spark.createDataFrame(right, "r int, rlat double, rlon double"), 50_000.0, left_id=["id"],
+                         left_lat="lat", left_lon="lon", right_lat="rlat", right_lon="rlon", tie_break=["r"], payload=["r"])
+    want = {}
+    for i, lat, lon in left:
+        d, r = min((_hav(lat, lon, a, b), r) for r, a, b in right)
+        if d <= 50_000.0:
+            want[i] = r
+    assert {row["id"]: row["r"] for row in got.collect()} == want and set(want) == set(range(302))
+    assert sum(counts) < 30 * len(left)
