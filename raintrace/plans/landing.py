@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from raintrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+TABLES_TOGETHER = 200
 LANDED_COLUMNS = ["source_file", "line_no", "medium", "period_start", "period_end", *RAW_COLUMNS]
 
 
@@ -111,17 +113,29 @@ def consolidate_tables(spark: SparkSession, database: str, prefix: str, output:
     itself, by column name, tagged with its name and the ``medium_token``-th
     ``_`` token of the name after the prefix; overwrite ``output`` with it.
     Excluding ``output`` makes a second run read the same inputs and write the
-    same rows.  Without matching tables the result has no rows."""
+    same rows.  Without matching tables the result has no rows.
+
+    ``TABLES_TOGETHER`` tables are added at a time, so a query plan stays small
+    however many there are."""
     names = sorted(t.name for t in spark.catalog.listTables(database)
                    if t.name.startswith(prefix) and t.name != output)
-    parts = [spark.table(f"{database}.{n}").withColumns({
-        "table_name": F.lit(n), "medium": text.name_token(F.lit(n[len(prefix):]), medium_token)}) for n in names]
-    if not parts:
+    if not names:
         return spark.createDataFrame([], "table_name string, medium string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    schemas = {n: spark.table(f"{database}.`{n}`").drop("table_name", "medium").schema for n in names}
+    # Tables with equal columns count once for the columns and types of the whole.
+    kinds = {s.json(): s for s in schemas.values()}
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.createDataFrame([], s) for s in kinds.values()]).schema
     location = spark.sql(f"DESCRIBE DATABASE EXTENDED {database}").where(
         F.col("info_name") == "Location").select("info_value").first()["info_value"]
-    out.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{output}").saveAsTable(f"{database}.{output}")
+
+    def tagged(name: str) -> str:
+        own = {c.lower() for c in schemas[name].names}
+        cells = [f"CAST({f'`{f.name}`' if f.name.lower() in own else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in whole]
+        return f"SELECT {', '.join([*cells, f"'{name}' AS table_name"])} FROM {database}.`{name}`"
+
+    medium = text.name_token(F.substr("table_name", F.lit(len(prefix) + 1)), medium_token)
+    for start in range(0, len(names), TABLES_TOGETHER):
+        part = spark.sql(" UNION ALL ".join(map(tagged, names[start:start + TABLES_TOGETHER]))).withColumn("medium", medium)
+        (part.write.mode("append" if start else "overwrite").option("path", f"{location.rstrip('/')}/{output}")
+         .saveAsTable(f"{database}.{output}"))
     return spark.table(f"{database}.{output}")

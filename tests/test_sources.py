@@ -157,3 +157,20 @@ def test_weather_files_with_columns_in_different_orders(spark, tmp_path):
     rows = read_weather_files(spark, str(tmp_path)).orderBy("date").collect()
     assert [tuple(r) for r in rows] == [(600, 24010, "20200101", 0.0, 1.5, 3.0, 4.0), (601, 24011, "20200102", 0.5, 2.5, None, None),
                                         (602, 24012, "20200103", None, None, None, None)]
+
+
+def test_consolidated_tables_may_differ_in_columns_and_come_in_groups(spark, tmp_path, monkeypatch):
+    """Three small tables made up for this test, added one at a time, twice."""
+    from raintrace.plans import landing
+
+    monkeypatch.setattr(landing, "TABLES_TOGETHER", 1)
+    spark.sql(f"CREATE DATABASE grouped_slices LOCATION '{tmp_path}/db'")
+    try:
+        for name, columns in {"s_soil": "1 n, 'a' t", "s_water": "2L n", "s_air": "'c' t, 3 n"}.items():
+            spark.sql(f"SELECT {columns}").write.saveAsTable(f"grouped_slices.{name}")
+        for _ in range(2):
+            out = landing.consolidate_tables(spark, "grouped_slices", "s_", "s_all")
+            assert sorted(map(tuple, out.select("table_name", "medium", "n", "t").collect())) == [
+                ("s_air", "air", 3, "c"), ("s_soil", "soil", 1, "a"), ("s_water", "water", 2, None)]
+    finally:
+        spark.sql("DROP DATABASE grouped_slices CASCADE")
