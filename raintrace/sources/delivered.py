@@ -71,19 +71,20 @@ def read_delivered_files(spark: SparkSession, paths: str | Sequence[str], column
     numbered = cells.join(splits.select("source_file", "__block", "__first", "__offset"),
                           ["source_file", "__block"])
     numbered = numbered.withColumn("__line", F.col("__offset") + F.col("__rid") - F.col("__first"))
-    headers = numbered.where(F.col("__line") == 0).select(
-        "source_file", *[F.col(f"c{i}").alias(f"h{i}") for i in range(width)])
+    # Where each file has each column is found once per file, not once per line.
+    titles_of = lambda name: [n.lower() for n in (name, *(title for title, column in titles.items() if column == name))]
+    heads = F.array(*[F.lower(F.trim(F.regexp_replace(f"c{i}", "^\ufeff", ""))) for i in range(width)])
+    place = lambda name: F.array_min(F.transform(F.filter(F.col("__heads"), lambda h: h.isin(*titles_of(name))), lambda h: F.array_position("__heads", h)))
+    headers = (numbered.where(F.col("__line") == 0).select("source_file", heads.alias("__heads"))
+               .select("source_file", *[place(name).cast("int").alias(f"p{i}") for i, name in enumerate(columns)]))
     data = numbered.where(F.col("__line") > 0).join(headers, "source_file")
+    row = F.array(*[F.col(f"c{i}") for i in range(width)])
     named = []
-    for name in columns:
-        names = [n.lower() for n in (name, *(title for title, column in titles.items() if column == name))]
-        expr = None
-        for i in range(width):
-            cond = F.lower(F.trim(F.regexp_replace(f"h{i}", "^\ufeff", ""))).isin(*names)
-            expr = F.when(cond, F.col(f"c{i}")) if expr is None else expr.when(cond, F.col(f"c{i}"))
+    for i, name in enumerate(columns):
+        cell = F.when(F.col(f"p{i}").isNotNull(), F.get(row, F.col(f"p{i}") - 1))
         if name in required:
-            expr = expr.otherwise(F.raise_error(F.concat(F.lit(f"column {name} is missing in "), "source_file")).cast("string"))
-        named.append(expr.alias(name))
+            cell = cell.otherwise(F.raise_error(F.concat(F.lit(f"column {name} is missing in "), "source_file")).cast("string"))
+        named.append(cell.alias(name))
     return data.select("source_file", F.col("__line").cast("bigint").alias("line_no"), *named)
 
 
