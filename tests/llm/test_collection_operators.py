@@ -56,6 +56,20 @@ def test_near_duplicates_of_odd_tables(documents):
     assert Counter((r["doc_id"], r["component_id"], r["kept"]) for r in rows) == {(1, 1, True): 2, (2, 1, False): 1, (None, None, True): 1}
 
 
+def test_documents_with_only_common_shingles_in_common_are_not_compared(documents, monkeypatch):
+    """Each text is a long shared form and some words of its own, made up for the test."""
+    written = {}
+
+    def keep(df, purpose):
+        return written.setdefault(purpose, []).append(stored(df, purpose)) or written[purpose][-1]
+
+    monkeypatch.setattr(near_duplicates, "stored", keep)
+    form = " ".join(f"form{i}" for i in range(210))
+    rows = [(i, f"{form} " + " ".join(f"own{i}x{j}" for j in range(90))) for i in range(40)]
+    assert near_duplicates.group(documents(rows), words=2).where("kept").count() == 40
+    assert written["lists"][0].isEmpty()
+
+
 def test_later_repeats_are_cut(documents):
     line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage = [line("p", 20), line("q", 20), "", line("r", 20)]
