@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from raintrace.llm import components, line_dedup, near_duplicates, nearest_vectors, sharding
 from raintrace.llm.common import stored
@@ -70,6 +72,21 @@ def test_documents_with_only_common_shingles_in_common_are_not_compared(document
     assert written["lists"][0].isEmpty()
 
 
+def test_counting_shingles_holds_one_table():
+    """However many batches of texts, made up for the test, a task takes."""
+    batch = pa.RecordBatch.from_pydict({"text": ["a b c a b", None, "b c"]})
+    tracemalloc.start()
+    try:
+        parts = list(near_duplicates.bucket_counts(iter([batch] * 3), 2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    counts = np.concatenate([np.frombuffer(held.as_py(), np.int32) for part in parts for held in part.column("counts")])
+    assert [part.column("part")[0].as_py() for part in parts] == list(range(near_duplicates.PARTS))
+    assert sorted(counts[counts > 0]) == [3, 3, 6]
+    assert peak < 1.5 * counts.nbytes
+
+
 def test_later_repeats_are_cut(documents):
     line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage = [line("p", 20), line("q", 20), "", line("r", 20)]
