@@ -9,6 +9,7 @@ from math import asin, cos, radians, sin, sqrt
 
 import numpy as np
 
+from raintrace.operators import dependencies
 from raintrace.operators.dependencies import determining_sets
 from raintrace.plans import audits, regions
 
@@ -79,6 +80,15 @@ def test_dependencies_against_all_column_sets(spark):
     assert determining_sets(table.where("a = 'none'"), targets, columns, 0.01) == []
 
 
+def test_a_large_table_is_counted_for_few_rules_at_once(spark, monkeypatch):
+    table = spark.createDataFrame([(i, i // 2, i % 3) for i in range(12)], "a int, b int, c int")
+    want, shuffled, count = determining_sets(table, ["b", "c"], ["a", "b", "c"], 0.0), [], dependencies.removal_counts
+    monkeypatch.setattr(dependencies, "removal_counts", lambda rows, rules, weight: shuffled.append(rows.count() * len(rules)) or count(rows, rules, weight))
+    monkeypatch.setattr(dependencies, "ROWS_AT_ONCE", 30, raising=False)
+    assert determining_sets(table, ["b", "c"], ["a", "b", "c"], 0.0) == want == [("b", ("a",), 0.0), ("c", ("a",), 0.0)]
+    assert max(shuffled) == 24
+
+
 def test_rows_delivered_twice_count_once(spark):
     schema = "source_file string, line_no long, " + ", ".join(f"{c} string" for c in [*audits.KEY, "unite", "espece", "nature", "resultat"])
     row = lambda line, unit: ("f", line, "2020-01-01", None, f"c{line}", "K40", "Sol", unit, None, None, "1")
