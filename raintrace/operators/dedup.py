@@ -1,7 +1,7 @@
 """Ordered de-duplication: keep one row per key chosen by an explicit order.
 
 ``dropDuplicates`` keeps an arbitrary row, so it is never used where the kept
-row matters.  A grouped ``min_by`` over the row struct, in an explicit order,
+row matters.  A grouped ``min`` over the row struct, in an explicit order,
 picks the row; null key parts compare equal because grouping treats nulls as
 one value.
 """
@@ -20,16 +20,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
                   count_col: str | None = None) -> DataFrame:
     """One row per ``keys`` value: the row with the smallest ``order`` tuple
     (nulls first).  Columns keep their names and order; with ``count_col`` the
-    number of input rows carrying the key is added.
+    number of input rows carrying the key is added.  Of rows that tie, the one
+    with the smallest other columns is kept.
 
-    A grouped ``min_by`` over the row struct, aggregated partially before the
-    shuffle: however many copies one key has, each map task sends one row for
-    it, so a key holding a large share of the input never lands whole in one
-    task.
+    A grouped ``min`` over the row struct, which starts with the order and holds
+    each column once, aggregated partially before the shuffle: however many
+    copies one key has, each map task sends one row for it, so a key holding a
+    large share of the input never lands whole in one task.
     """
-    payload = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    aggs = [F.min_by(F.struct(*payload), F.struct(*order_cols)).alias(_ROW)]
+    first = [F.col(c) if isinstance(c, str) else c.alias(f"__order{i}") for i, c in enumerate(order)]
+    ordered = [c for c in order if isinstance(c, str)]
+    aggs = [F.min(F.struct(*first, *[c for c in df.columns if c not in keys and c not in ordered])).alias(_ROW)]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     grouped = df.groupBy(*keys).agg(*aggs)

@@ -130,7 +130,7 @@ def first_bound(right: DataFrame, bound_m: float, lat: str, lon: str, keys: Sequ
 
 def _written(df: DataFrame) -> DataFrame:
     path = run_folder(df.sparkSession, "nearest")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -149,15 +149,17 @@ def nearest_within(left: DataFrame, right: DataFrame, bound_m: float, *, left_id
     and only the other left rows are searched further.
     """
     ties = [F.col(c) if isinstance(c, str) else c for c in tie_break]
+    # Payload columns that break ties are in the struct already.
+    held = {p: f"p_{p}" for p in payload} | {c: f"t{i}" for i, c in enumerate(tie_break) if isinstance(c, str) and c in payload}
     best = F.min(F.struct(F.col(distance_col).alias("d"),
                           *[t.alias(f"t{i}") for i, t in enumerate(ties)],
-                          *[F.col(p).alias(f"p_{p}") for p in payload])).alias("__best")
+                          *[F.col(p).alias(name) for p, name in held.items() if name == f"p_{p}"])).alias("__best")
 
     def nearest(rows: DataFrame, within_m: float) -> DataFrame:
         pairs = pairs_within(rows, right, within_m, left_lat=left_lat, left_lon=left_lon,
                              right_lat=right_lat, right_lon=right_lon, keys=keys, distance_col=distance_col)
         return pairs.groupBy(*left_id).agg(best).select(
-            *left_id, F.col("__best.d").alias(distance_col), *[F.col(f"__best.p_{p}").alias(p) for p in payload])
+            *left_id, F.col("__best.d").alias(distance_col), *[F.col(f"__best.{held[p]}").alias(p) for p in payload])
 
     near, rest, found = first_bound(right, bound_m, right_lat, right_lon, [rk for _, rk in keys]), left, []
     while near * 2 <= bound_m:

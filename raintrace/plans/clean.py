@@ -296,7 +296,7 @@ def run_clean(spark: SparkSession, base_dir: str, out_dir: str,
     geolocated = geolocated_stage(spark, base_dir)
     linked = linked_grid_stage(spark, base_dir, bound_m).select(*LINKED_COLUMNS)
     (linked.withColumn("year", F.year("date_start_sampling_radioactivity"))
-     .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/linked"))
+     .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/linked", compression="zstd"))
     written = spark.read.schema(f"{LINKED_SCHEMA}, year int").parquet(f"{out_dir}/linked").drop("year")
     (written.write.mode("overwrite").option("sep", ";").option("header", True).option("compression", "gzip")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{out_dir}/linked_csv"))

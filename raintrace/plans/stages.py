@@ -52,7 +52,7 @@ def written_stage(spark: SparkSession, base_dir: str, name: str,
         path = _WRITTEN.get(key)
         if path is None:
             path = stage_path(spark, base_dir, name)
-            build().write.mode("overwrite").parquet(path)
+            build().write.mode("overwrite").parquet(path, compression="zstd")
             _WRITTEN[key] = path
     return spark.read.parquet(path)
 

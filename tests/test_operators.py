@@ -115,6 +115,12 @@ def test_keep_first_by_file_then_line_with_null_keys(spark):
     assert got == {("a", None): ("f1", 1, 3), ("b", "x"): ("f1", 3, 2), ("c", "y"): ("f2", 7, 1)}
 
 
+def test_keep_first_of_rows_that_tie_does_not_depend_on_their_order(spark):
+    rows = [("x", 1, "a"), ("x", 1, "b"), ("y", 1, "b"), ("y", 1, "a"), ("y", 2, None)]
+    df = spark.createDataFrame(rows, "k string, line_no int, value string").coalesce(1)
+    assert sorted(map(tuple, first_per_key(df, ["k"], ["line_no"]).collect())) == [("x", 1, "a"), ("y", 1, "a")]
+
+
 def test_fences_and_quantiles(spark):
     df = spark.createDataFrame([(v,) for v in (1.0, 2.0, 3.0, 4.0, 100.0, None)], "v double")
     f = global_fences(df, "v", 1.5)
